@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job assumes. Dates are defined in UTC; adaptive execution re-plans joins and
-# splits skewed shuffle partitions at run time.
+# splits skewed shuffle partitions at run time; stream state is kept in RocksDB on disk.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -3,9 +3,10 @@
 The feed is parquet with the declared survey schema, read as a file stream in arrival order. Each job
 keeps its progress in a checkpoint under ``spark.checkpoint.dir``; stopping and restarting resumes from
 the last committed micro-batch. Tables are written with Spark's file sink, which records committed
-batches in its own log, so a replayed batch never adds rows twice. Repeated deliveries of a response are
-identical rows with the same arrival time, so de-duplication keeps state only for a bounded window
-behind the arrival-time watermark.
+batches in its own log, so a replayed batch never adds rows twice. De-duplication keeps every seen
+response_id in the stream's state without a watermark, so a file that arrives out of order never loses
+rows; with the RocksDB state store (see ``leserkreis.session.JOB_CONF``) that state lives on local disk
+and in the checkpoint, not in executor memory.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ from leserkreis.sources.schemas import SURVEY_SCHEMA
 from leserkreis.sources.sinks import read_current, write_replace
 from leserkreis.sources.tables import Tables
 
-# Copies of a response arrive together; de-duplication state is kept this long behind the watermark.
-DEDUP_WINDOW = "2 days"
 # A response counts for its submission day when it arrives before the start of the eighth day after it.
 ACCEPT_DAYS = 8
 
@@ -50,8 +49,8 @@ def read_feed(spark: SparkSession, folder: str, files: str = FEED_FILES, files_p
 
 
 def once_per_response(feed: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a response_id."""
-    return feed.withWatermark("received_at", DEDUP_WINDOW).dropDuplicatesWithinWatermark(["response_id"])
+    """Drop repeated deliveries of a response_id, however late they come."""
+    return feed.dropDuplicates(["response_id"])
 
 
 def run_available(writer, checkpoint: str) -> None:
