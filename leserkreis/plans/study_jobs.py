@@ -162,7 +162,8 @@ def title_reach_final(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _mode_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = final_frame(spark, data_dir).where(F.col("Altersklasse").isNotNull())
+    """Final rows that appear in the weighted table (at least one copy), with cleaned titles and KGS_2."""
+    rows = final_frame(spark, data_dir).where(F.col("Altersklasse").isNotNull() & (F.col("_n") >= 1))
     return rows.withColumn("Tageszeitung", strip_literals(F.col("Tageszeitung"), ST.TITLE_GROUP_LITERALS)).withColumn(
         "KGS_2", F.substring(F.col("KGS_3"), 1, 2)
     )
@@ -232,7 +233,7 @@ def study_frame_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ST.title_columns(pr)
     reach = _reach(spark, data_dir)
     weighted_rows = reach.select(F.sum(F.coalesce(ST.weight_copies(F.col(ST.WEIGHT)), F.lit(0))).cast("long").alias("v"))
-    modes = _mode_input(spark, data_dir).where(F.col("_n") >= 1)
+    modes = _mode_input(spark, data_dir)
 
     def metric(name: str, value_df: DataFrame) -> DataFrame:
         return value_df.select(F.lit(name).alias("metric"), F.col("v").cast("long").alias("value"))
@@ -342,9 +343,9 @@ def customer_penetration_by_region(spark: SparkSession, data_dir: str, as_of: dt
 
     profile = full_profile(spark, data_dir, as_of)
     customers = (
-        profile.where((F.col("Status") == "aktiv") & F.col("NameTageszeitungStudie").isNotNull() & F.col("KGS3").isNotNull())
+        profile.where(F.col("NameTageszeitungStudie").isNotNull() & F.col("KGS3").isNotNull())
         .groupBy("NameTageszeitungStudie", "KGS3")
-        .agg(F.count_distinct("UID").alias("active_customers"))
+        .agg(F.count_distinct(F.when(F.col("Status") == "aktiv", F.col("UID"))).alias("active_customers"))
     )
     readers = (
         _reach(spark, data_dir)
