@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leserkreis.llm import exact_dedup, license_scan, mixing, ngram_join, suffix_dedup, url_filter, warc
+from leserkreis.llm import decontaminate, exact_dedup, language, license_scan, mixing, ngram_join, suffix_dedup, url_filter, warc
 from leserkreis.sources.staging import Staging, shared_folder
 from leserkreis.sources.tables import Tables
 
@@ -61,3 +61,17 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the long strings that repeat anywhere."""
     return suffix_dedup.cut_repeats(Tables(spark, folder).read("documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of the labelled ones; held_out marks the rest."""
+    docs = Tables(spark, folder).read("documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    found = language.identify_languages(docs, language.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    tables = Tables(spark, folder)
+    return decontaminate.find_leaks(tables.read("documents"), tables.read("benchmark"))
