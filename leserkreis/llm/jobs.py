@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leserkreis.llm import decontaminate, exact_dedup, language, license_scan, mixing, ngram_join, suffix_dedup, url_filter, warc
+from leserkreis.llm import decontaminate, exact_dedup, language, license_scan, mixing, ngram_join, quality, suffix_dedup, url_filter, warc
 from leserkreis.sources.staging import Staging, shared_folder
 from leserkreis.sources.tables import Tables
 
@@ -75,3 +75,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     tables = Tables(spark, folder)
     return decontaminate.find_leaks(tables.read("documents"), tables.read("benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones."""
+    tables = Tables(spark, folder)
+    docs = tables.read("documents")
+    return quality.score_quality(docs, quality.co_train(docs, tables.read("labels")))
