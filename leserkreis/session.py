@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from leserkreis.sources.staging import shared_folder
+
 # Settings every job assumes. Dates are defined in UTC; adaptive execution re-plans joins and
 # splits skewed shuffle partitions at run time; stream state is kept in RocksDB on disk.
 JOB_CONF = {
@@ -35,14 +37,8 @@ def build_session(
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    Iterative jobs cut their lineage there. The folder must be on storage every executor can reach;
-    it is never replaced by a machine-local default.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
+    """The shared folder in which iterative jobs cut their lineage, set as the session's checkpoint folder."""
+    folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
