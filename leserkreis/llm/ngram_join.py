@@ -31,6 +31,8 @@ SKETCH_BITS = 1024
 #: A slot that so many texts of one task share counts as common. At most `COMMON_SLOTS` of them, the most
 #: frequent ones, are put last; the order changes the work only, never the result.
 COMMON_IN_TASK, COMMON_SLOTS = 8, 100_000
+#: Length of the bit row that tells a scan which texts to read.
+ID_BITS = 1 << 24
 #: Sets below this size use each shingle as a slot of its own.
 SMALL_SET = 16
 
@@ -160,9 +162,28 @@ def _meet(slots: DataFrame) -> DataFrame:
     return slots.repartition("slot").mapInArrow(run, "slot long, doc_id long, hub long, n long")
 
 
-def _shingles_of(docs: DataFrame) -> DataFrame:
+def _id_bits(ids: DataFrame) -> np.ndarray:
+    """A bit for the hash of every id, `ID_BITS` in all: the driver's share stays the same at any size."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    words = ids.select((place / 64).cast("int").alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {ID_BITS}) % 64 as int))").alias("bit"))
+    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bits = np.zeros(ID_BITS // 64, np.int64)
+    bits[rows["word"].to_numpy(int)] = rows["bits"]
+    return np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Shingle sets of the texts with these ids, and of a few others that share their bits.
+
+    The bits let the scan skip most other texts, so that no text has to be shuffled to be picked.
+    """
+    packed = np.packbits(_id_bits(ids))
+    docs = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)).alias("place"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed).astype(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
             for low, high, data, offsets in text_slices(batch.column(1)):
                 hashes, bounds = shingle_sets(data, offsets, SHINGLE_WORDS)
                 sets = pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))
@@ -188,50 +209,47 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component_id is the smallest doc_id reachable by links. A null text, or one without words, has no
     shingles and no links. Only doc_id and text are read; rows with the same doc_id count as one node.
     """
-    spark = docs.sparkSession
-    staging = Staging(spark, "near-duplicates")
+    staging = Staging(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = staging.keep(_profiles(texts, _common_slots(texts)))
-    thin = profiles.select("doc_id", "n_shingles", "sketch")
+    thin = staging.keep(profiles.drop("slots"))
 
     # Texts with equal sets link without a comparison.
-    filled = profiles.where("n_shingles > 0").select("doc_id", "set_key")
+    filled = thin.where("n_shingles > 0").select("doc_id", "set_key")
     firsts = staging.keep(filled.groupBy("set_key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
     equal = staging.keep(filled.join(firsts, "set_key").where("doc_id != b").select(F.col("doc_id").alias("a"), "b"))
 
     met = staging.keep(_meet(profiles.select(F.explode("slots").alias("slot"), "doc_id")))
+    staging.drop(profiles)
     pairs = met.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    links, sets = _compare(pairs, thin, texts, met, staging)
-    links = staging.keep(links.union(equal))
+    links = staging.keep(_similar(pairs, thin, texts, staging).union(equal))
     groups = staging.keep(connected_components(links, staging))
 
     # Members of a slot that the comparison with its smallest member left apart.
-    members = met.where("n > 2").select("slot", "doc_id")
-    members = members.join(groups, F.col("doc_id") == F.col("node"), "left").select("slot", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    members = staging.keep(members)
+    members = met.where("n > 2").select("slot", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
+    members = staging.keep(members.select("slot", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = members.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     split = staging.keep(members.join(staging.keep(split), "slot"))
-    apart = split.where("component != low")
-    more = apart.alias("x").join(split.alias("y"), "slot").where("x.component != y.component and (y.component = y.low or x.doc_id < y.doc_id)")
-    more = more.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    late, _ = _compare(more, thin, texts, met, staging, sets)
-    late = staging.keep(late)
+    apart = split.where("component != low").alias("x").join(split.alias("y"), "slot")
+    apart = apart.where("x.component != y.component and (y.component = y.low or x.doc_id < y.doc_id)")
+    late = staging.keep(_similar(apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), thin, texts, staging))
     if not late.isEmpty():
         groups = staging.keep(connected_components(links.union(late), staging))
-    return profiles.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+    return thin.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
-def _compare(
-    pairs: DataFrame, thin: DataFrame, texts: DataFrame, met: DataFrame, staging: Staging, sets: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The pairs that are similar, and the shingle sets read for them."""
-    first = pairs.join(thin.alias("x"), F.col("a") == F.col("x.doc_id"))
-    likely = staging.keep(first.join(thin.alias("y"), F.col("b") == F.col("y.doc_id")).where(_may_link("x", "y")).select("a", "b"))
-    if sets is None:
-        wanted = staging.keep(met.select("doc_id").distinct())
-        sets = staging.keep(_shingles_of(texts.join(wanted, "doc_id", "left_semi")))
+def _similar(pairs: DataFrame, thin: DataFrame, texts: DataFrame, staging: Staging) -> DataFrame:
+    """Those of the pairs whose sets are similar."""
+    sketched = pairs.join(thin.alias("x"), F.col("a") == F.col("x.doc_id")).join(thin.alias("y"), F.col("b") == F.col("y.doc_id"))
+    likely = staging.keep(sketched.where(_may_link("x", "y")).select("a", "b"))
+    if likely.isEmpty():
+        return likely
+    ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b"))
+    sets = staging.keep(_shingles_of(texts, ids))
     both = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= 80 * (F.size("x") + F.size("y") - shared)).select("a", "b"), sets
+    similar = staging.keep(both.where(100 * shared >= 80 * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+    staging.drop(sets)
+    return similar
