@@ -27,6 +27,7 @@ from leserkreis.llm.textbatch import mix, shingle_sets, text_slices
 from leserkreis.sources.staging import Staging
 
 SHINGLE_WORDS = 5
+#: Least bits of a sketch.
 SKETCH_BITS = 1024
 #: A slot that so many texts of one task share counts as common. At most `COMMON_SLOTS` of them, the most
 #: frequent ones, are put last; the order changes the work only, never the result.
@@ -81,11 +82,18 @@ def _first_slots(hashes: np.ndarray, bounds: np.ndarray, common: np.ndarray) ->
     return text[order], slot[order]
 
 
-def _sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text 1024 bits; each tells whether an odd number of shingles fell on it."""
-    n = len(bounds) - 1
-    bit = np.repeat(np.arange(n), np.diff(bounds)) * SKETCH_BITS + (hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    return np.packbits((np.bincount(bit, minlength=n * SKETCH_BITS) & 1).astype(bool)).view(np.int64).reshape(n, -1)
+def _sketches(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words of bits per text, each bit telling whether an odd number of shingles fell on it; the texts' offsets.
+
+    A sketch has a power of two of bits, at least as many as the text has shingles, so that texts that differ
+    a lot are told apart at any size.
+    """
+    sizes = np.diff(bounds)
+    bits = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.concatenate([[0], np.cumsum(bits)])
+    place = np.repeat(ends[:-1], sizes) + (hashes & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(place, minlength=ends[-1]) & 1).astype(bool)
+    return np.packbits(odd).view(np.int64), (ends // 64).astype(np.int32)
 
 
 def _common_slots(docs: DataFrame) -> np.ndarray:
@@ -128,12 +136,11 @@ def _profiles(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 text, slot = _first_slots(hashes, bounds, common)
                 slot, text = slot[new[text]], text[new[text]]
                 ends = np.searchsorted(text, np.arange(high - low + 1)).astype(np.int32)
-                sketch = _sketches(hashes, bounds)
-                width = np.arange(high - low + 1, dtype=np.int32) * sketch.shape[1]
+                sketch, width = _sketches(hashes, bounds)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0)[low:high], pa.array(sizes), pa.array(keys),
-                        pa.ListArray.from_arrays(width, sketch.ravel()), pa.ListArray.from_arrays(ends, slot.view(np.int64)),
+                        pa.ListArray.from_arrays(width, sketch), pa.ListArray.from_arrays(ends, slot.view(np.int64)),
                     ],
                     names=["doc_id", "n_shingles", "set_key", "sketch", "slots"],
                 )
@@ -193,9 +200,19 @@ def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _may_link(x: str, y: str) -> F.Column:
-    """What sizes and sketches allow: similar texts differ in (x + y) / 9 shingles at most."""
+    """What sizes and sketches allow: similar texts differ in (x + y) / 9 shingles at most.
+
+    Sizes of similar texts are so close that one sketch has twice the other's bits at most; its halves are then
+    laid over each other.
+    """
     size = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
-    bits = F.zip_with(F.col(f"{x}.sketch"), F.col(f"{y}.sketch"), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    sketches = [F.col(f"{x}.sketch"), F.col(f"{y}.sketch")]
+    words = F.least(*map(F.size, sketches))
+    folded = [
+        F.when(F.size(s) > words, F.zip_with(F.slice(s, 1, words), F.slice(s, words + 1, words), lambda p, q: p.bitwiseXOR(q))).otherwise(s)
+        for s in sketches
+    ]
+    bits = F.zip_with(*folded, lambda p, q: F.bit_count(p.bitwiseXOR(q)))
     distance = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     near = 5 * F.least(f"{x}.n_shingles", f"{y}.n_shingles") >= 4 * F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
     return near & (9 * distance <= size)
