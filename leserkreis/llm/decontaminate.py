@@ -25,6 +25,8 @@ HALF = 24
 RANK, EXTRA = 128, 16
 #: Least cosine of a candidate; least part of an item's words in the common subsequence, and of its last words.
 COSINE, COVER, ANSWER, ANSWER_WORDS = 0.3, 0.6, 0.5, 8
+#: Terms that make up more than this share of all words are stop words.
+STOP_SHARE = 0.002
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
@@ -44,25 +46,22 @@ def _halves(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Logarithm of all half passages over those with a term, for every term of the table's texts."""
+    """Weight of every term: the logarithm of all words of the table over those with the term; 0 for stop words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(TERMS + 1, np.int64)
+        counts = np.zeros(TERMS, np.int64)
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                words, bounds = _words(data, offsets)
-                firsts, _ = _halves(bounds)
-                half = np.searchsorted(firsts, np.arange(len(words)), side="right").astype(np.uint64)
-                pairs = np.unique(half * np.uint64(TERMS) + words % np.uint64(TERMS))
-                counts[:TERMS] += np.bincount((pairs % np.uint64(TERMS)).astype(np.int64), minlength=TERMS)
-                counts[TERMS] += len(firsts)
+                words, _ = _words(data, offsets)
+                counts += np.bincount((words % np.uint64(TERMS)).astype(np.int64), minlength=TERMS)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["term", "n"])
 
     rows = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(TERMS + 1)
+    counts = np.zeros(TERMS)
     counts[rows["term"].to_numpy(int)] = rows["n"]
-    return np.log((1 + counts[TERMS]) / (1 + counts[:TERMS])).astype(np.float32)
+    weights = np.log((1 + counts.sum()) / (1 + counts)).astype(np.float32)
+    return np.where(weights < -np.log(STOP_SHARE), np.float32(0), weights)
 
 
 def latent_terms(items: DataFrame, weights: np.ndarray, rank: int = RANK, rounds: int = 2) -> np.ndarray:
@@ -92,8 +91,7 @@ def latent_terms(items: DataFrame, weights: np.ndarray, rank: int = RANK, rounds
         if len(rows):
             np.add.at(product, rows["term"].to_numpy(int), np.stack(rows["part"]))
         basis = np.linalg.qr(product)[0].astype(np.float32) if product.any() else product
-        basis[~product.any(axis=1)] = 0
-    return basis
+        return np.where(product.any(axis=1, keepdims=True), basis, np.float32(0))
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -171,11 +169,12 @@ def _candidates(
     if len(known):
         begins = np.flatnonzero(np.concatenate([[True], half[known][1:] != half[known][:-1]]))
         latent[half[known][begins]] = np.add.reduceat(table[place[terms[known]]], begins, axis=0)
-    length = np.append(np.add.reduceat(weights[terms] ** 2, firsts), 0)
+    length = np.append(np.add.reduceat(weights[terms] ** 2, firsts), np.float32(0))
     paired = np.append(text[1:] == text[:-1], [False])  # whether the next half belongs to the same text
     latent = latent[:-1] + latent[1:] * paired[:, None]
     length = np.sqrt(np.maximum(length[:-1] + length[1:] * paired, 1e-9))
-    cosines = latent @ vectors.T / length[:, None]
-    for passage, item in zip(*np.nonzero(cosines >= COSINE)):
+    cosines = latent @ vectors.T
+    near = cosines >= COSINE * length[:, None]
+    for passage, item in zip(*np.nonzero(near)):
         begin = int(firsts[passage])
-        yield int(text[passage]), int(item), float(cosines[passage, item]), begin, begin + 2 * HALF
+        yield int(text[passage]), int(item), float(cosines[passage, item] / length[passage]), begin, begin + 2 * HALF
