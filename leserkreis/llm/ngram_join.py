@@ -49,7 +49,7 @@ def _slots(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     owner = np.repeat(np.arange(len(text)), n)
     element = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + bounds[:-1][text][owner]
     value = hashes[element]
-    slots = (np.uint64(4) << band.astype(np.uint64)) // np.uint64(5)  # 0.8 times the band's least size
+    slots = (np.uint64(5) << band.astype(np.uint64)) // np.uint64(8)  # one for 1.6 to 3.2 shingles
     slot = ((value >> np.uint64(32)) * slots[owner]) >> np.uint64(32)
     slot = np.where(1 << band[owner] < SMALL_SET, value, slot)
     first = np.ones(len(owner), bool)
@@ -74,10 +74,13 @@ def _first_slots(hashes: np.ndarray, bounds: np.ndarray, common: np.ndarray) ->
     needed = np.diff(bounds)[view[begins] // 64] // 4 + 1
     rank = np.arange(len(view)) - np.repeat(begins, filled)
     keep = rank < np.repeat(needed, filled)
-    # A text with so few filled slots that all may differ can share empty ones only; such texts of a band meet.
-    few = filled < needed
-    extra = mix((view[begins][few] % 64).astype(np.uint64) + np.uint64(1 << 40))
-    text, slot = np.concatenate([text[order][keep], view[begins][few] // 64]), np.concatenate([slot[order][keep], extra])
+    # A text with so few filled slots that all of them may differ also meets others by its first shingles.
+    few = np.flatnonzero(filled < needed)
+    n = needed[few]
+    single = np.repeat(bounds[:-1][view[begins][few] // 64], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    extra = mix(hashes[single] + np.repeat(view[begins][few] % 64, n).astype(np.uint64))
+    text = np.concatenate([text[order][keep], np.repeat(view[begins][few] // 64, n)])
+    slot = np.concatenate([slot[order][keep], extra])
     order = np.argsort(text, kind="stable")
     return text[order], slot[order]
 
@@ -239,7 +242,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = staging.keep(_meet(profiles.select(F.explode("slots").alias("slot"), "doc_id")))
     staging.drop(profiles)
     pairs = met.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = staging.keep(_similar(pairs, thin, texts, staging).union(equal))
+    pairs = pairs.join(thin.alias("x"), F.col("a") == F.col("x.doc_id")).join(thin.alias("y"), F.col("b") == F.col("y.doc_id"))
+    links = staging.keep(_similar(pairs.where(_may_link("x", "y")).select("a", "b"), texts, staging).union(equal))
     groups = staging.keep(connected_components(links, staging))
 
     # Members of a slot that the comparison with its smallest member left apart.
@@ -247,9 +251,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = staging.keep(members.select("slot", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = members.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     split = staging.keep(members.join(staging.keep(split), "slot"))
-    apart = split.where("component != low").alias("x").join(split.alias("y"), "slot")
-    apart = apart.where("x.component != y.component and (y.component = y.low or x.doc_id < y.doc_id)")
-    late = staging.keep(_similar(apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), thin, texts, staging))
+    split = split.join(thin.drop("set_key"), "doc_id")
+    apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.low")) | (F.col("x.doc_id") < F.col("y.doc_id")))
+    more = split.where("component != low").alias("x").join(split.alias("y"), (F.col("x.slot") == F.col("y.slot")) & apart & _may_link("x", "y"))
+    late = staging.keep(_similar(more.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), texts, staging))
     if not late.isEmpty():
         groups = staging.keep(connected_components(links.union(late), staging))
     return thin.join(groups, F.col("doc_id") == F.col("node"), "left").select(
@@ -257,10 +262,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, thin: DataFrame, texts: DataFrame, staging: Staging) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, staging: Staging) -> DataFrame:
     """Those of the pairs whose sets are similar."""
-    sketched = pairs.join(thin.alias("x"), F.col("a") == F.col("x.doc_id")).join(thin.alias("y"), F.col("b") == F.col("y.doc_id"))
-    likely = staging.keep(sketched.where(_may_link("x", "y")).select("a", "b"))
+    likely = staging.keep(pairs)
     if likely.isEmpty():
         return likely
     ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b"))
