@@ -61,7 +61,8 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     counts = np.zeros(TERMS)
     counts[rows["term"].to_numpy(int)] = rows["n"]
     weights = np.log((1 + counts.sum()) / (1 + counts)).astype(np.float32)
-    return np.where(weights < -np.log(STOP_SHARE), np.float32(0), weights)
+    surely = counts - 3 * np.sqrt(counts)  # few words of a small table prove no frequent term
+    return np.where(surely > STOP_SHARE * counts.sum(), np.float32(0), weights)
 
 
 def latent_terms(items: DataFrame, weights: np.ndarray, rank: int = RANK, rounds: int = 2) -> np.ndarray:

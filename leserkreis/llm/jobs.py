@@ -43,7 +43,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mix = mixing.Mix(Tables(spark, folder).read("documents"))
     taken = mix.apply(mix.sizes).groupBy("doc_id").agg(F.sum("size").alias("taken"))
     taken = Staging(spark, "mix-taken").keep(taken)
-    docs = mix.sizes.join(mix.targets, "source_key").join(taken, "doc_id", "left")
+    docs = mix.sizes.join(F.broadcast(mix.targets), "source_key").join(taken, "doc_id", "left")
     return docs.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 

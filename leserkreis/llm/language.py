@@ -60,8 +60,8 @@ class LanguageModel:
     def word_scores(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scores of every word by language, and the texts' offsets in the words."""
         places, starts, bounds, scripts = _trigrams(data, offsets)
-        if not len(starts):
-            return np.zeros((0, len(self.languages)), np.float32), bounds
+        if not len(starts) or not self.languages:
+            return np.zeros((len(starts), len(self.languages)), np.float32), bounds
         plain = _LETTERS[data | np.where((data >= 65) & (data < 91), 32, 0).astype(np.uint8)]
         words = np.stack([np.add.reduceat(row[places] * plain, starts) for row in self.scores], axis=1)
         fits = self.scripts[:, scripts].T

@@ -67,7 +67,7 @@ def fill(blocks: dict[int, int], room: float, rng: np.random.Generator) -> tuple
     """Blocks, in random order, that fit into the room; the room left; the smallest block that did not fit."""
     taken, over = [], None
     for k in rng.permutation(sorted(blocks)).tolist():
-        if blocks[k] <= room:
+        if 0 < room >= blocks[k]:
             taken.append(k)
             room -= blocks[k]
         elif over is None or blocks[k] < blocks[over]:
@@ -121,7 +121,8 @@ class Mix:
     def _with_piece(self, docs: DataFrame) -> DataFrame:
         """Number of the document's block, or from `BLOCKS` on of its part of the block that is divided."""
         piece = F.when(self._hash(0) == F.col("divided"), self._hash(1) + BLOCKS).otherwise(self._hash(0))
-        return docs.join(self._divided, "source_key", "left").withColumn("piece", piece).drop("divided")
+        # One row per source at most, which the driver holds already.
+        return docs.join(F.broadcast(self._divided), "source_key", "left").withColumn("piece", piece).drop("divided")
 
     @staticmethod
     def _sums(pieces: DataFrame) -> dict[str, dict[int, int]]:
