@@ -133,8 +133,8 @@ def strip_literals(text: Column, literals: tuple[str, ...] | list[str]) -> Colum
 def nps_class_counts(nps: Column) -> tuple[Column, Column]:
     """(promoter, detractor) indicator columns of a 0-10 recommendation score."""
     return (
-        F.when(nps >= 9, 1).otherwise(0),
-        F.when(nps <= 6, 1).otherwise(0),
+        F.when(nps.between(9, 10), 1).otherwise(0),
+        F.when(nps.between(0, 6), 1).otherwise(0),
     )
 
 

@@ -36,15 +36,12 @@ def strip_name(name: str, literals: Iterable[str]) -> str:
 
 def select_first_of_equal(df: DataFrame, new_names: list[str], casefold: bool = False) -> DataFrame:
     """Rename every column position to ``new_names`` and keep only the first of equal new names."""
-    seen: set[str] = set()
-    keep = []
-    for old, new in zip(df.columns, new_names):
-        key = new.lower() if casefold else new
-        if key in seen:
-            continue
-        seen.add(key)
-        keep.append(quoted(old).alias(new))
-    return df.select(*keep)
+    first: dict[str, int] = {}
+    for place, new in enumerate(new_names):
+        first.setdefault(new.lower() if casefold else new, place)
+    # Names that differ in case only are ambiguous to Spark, so columns are picked by position.
+    numbered = df.toDF(*[f"column_{place}" for place in range(len(new_names))])
+    return numbered.select(*[F.col(f"column_{place}").alias(new_names[place]) for place in first.values()])
 
 
 def strip_join_suffixes(df: DataFrame, suffixes: tuple[str, ...] = ("_x", "_y")) -> DataFrame:

@@ -62,8 +62,9 @@ def resolve_chains(spark: SparkSession, person: DataFrame, max_rounds: int | Non
             "cur",
             "hops",
             "path",
-            F.when(resolved, F.lit("resolved"))
-            .when(broken & (F.col("hops") > 0), F.lit("broken"))
+            # An ambiguous record may name itself as one of its masters; it still ends the chain.
+            F.when(broken & (F.col("hops") > 0), F.lit("broken"))
+            .when(resolved, F.lit("resolved"))
             .when(F.array_contains(F.col("path"), F.col("next")), F.lit("cycle"))
             .alias("status"),
             "next",

@@ -118,8 +118,14 @@ def left_out_rows(name: str) -> int | None:
 
 
 def title_reach_weighted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reach rows repeated by truncated person weight; written as a table; left-out rows are counted."""
-    return write_and_read(spark, _weighted(_reach(spark, data_dir), "title_reach_weighted"), "title_reach_weighted", out_dir)
+    """Reach rows repeated by truncated person weight; written as a table.
+
+    The number of rows left out for a missing or negative weight goes to the table title_reach_weighted_left_out.
+    """
+    name = "title_reach_weighted"
+    written = write_and_read(spark, _weighted(_reach(spark, data_dir), name), name, out_dir)
+    write_and_read(spark, spark.createDataFrame([(left_out_rows(name),)], "left_out_rows long"), f"{name}_left_out", out_dir)
+    return written
 
 
 def _full_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:

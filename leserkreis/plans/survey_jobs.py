@@ -17,12 +17,12 @@ from leserkreis.operators import survey as S
 from leserkreis.operators.joins import broadcast_if_small
 from leserkreis.plans.common import REPORT_DATE, write_and_read
 from leserkreis.session import table_folder
-from leserkreis.sources.sinks import publish_with_backup, read_current, write_replace
+from leserkreis.sources.sinks import complete_versions, write_replace
 from leserkreis.sources.tables import Tables
 
 DELTA_TABLE = "survey_delta"
 MAIN_TABLE = "survey_main"
-BACKUP_TABLE = "survey_backup"
+BENCHMARK_TABLE = "survey_benchmark"
 
 
 def _delta(spark: SparkSession, data_dir: str, as_of: dt.date, with_age_class: bool = True, keep_response_id: bool = False) -> DataFrame:
@@ -45,27 +45,38 @@ def survey_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_delta_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, out_dir: str | None = None) -> DataFrame:
     """Rebuild the survey delta table as a whole (columns by name, in the published order)."""
-    delta = _delta(spark, data_dir, as_of)
-    return write_and_read(spark, delta, DELTA_TABLE, out_dir, columns=S.DELTA_COLUMNS)
+    path = f"{table_folder(spark, out_dir, data_dir)}/{DELTA_TABLE}"
+    return spark.read.parquet(write_replace(_delta(spark, data_dir, as_of), path, columns=S.DELTA_COLUMNS))
 
 
 def survey_age_class_update(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, out_dir: str | None = None) -> DataFrame:
     """Write the delta without age class, then set ALTERSKLASSE from the age lookup as a new table version."""
-    t = Tables(spark, data_dir)
-    ages = t.read("age_classes")
-    S.check_unique_ages(ages)
-    path = f"{table_folder(spark, out_dir)}/{DELTA_TABLE}"
-    write_replace(_delta(spark, data_dir, as_of, with_age_class=False), path, columns=S.DELTA_COLUMNS)
-    current = read_current(spark, path)
-    updated = S.update_from_lookup(current, ages, key=("ALTER", "ALTER"), set_columns={"ALTERSKLASSE": "AK_SURVEYS"})
+    ages = Tables(spark, data_dir).read("age_classes")
+    path = f"{table_folder(spark, out_dir, data_dir)}/{DELTA_TABLE}"
+    written = write_replace(_delta(spark, data_dir, as_of, with_age_class=False), path, columns=S.DELTA_COLUMNS)
+    updated = S.update_from_lookup(spark.read.parquet(written), ages, key=("ALTER", "ALTER"), set_columns={"ALTERSKLASSE": "AK_SURVEYS"})
     return spark.read.parquet(write_replace(updated, path, columns=S.DELTA_COLUMNS))
 
 
 def survey_delta_publish(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, out_dir: str | None = None) -> DataFrame:
-    """Refresh the delta, then make it the main survey table and keep the previous main table as backup."""
-    root = table_folder(spark, out_dir)
+    """Refresh the delta, then make it the main survey table.
+
+    The previous main table stays as the backup (`leserkreis.sources.read_backup`). Both change in the moment
+    the new version is complete, so a failure at any point leaves both as they were.
+    """
     delta = survey_delta_refresh(spark, data_dir, as_of, out_dir)
-    return publish_with_backup(delta, f"{root}/{MAIN_TABLE}", f"{root}/{BACKUP_TABLE}")
+    return spark.read.parquet(write_replace(delta, f"{table_folder(spark, out_dir, data_dir)}/{MAIN_TABLE}"))
+
+
+def survey_benchmark_publish(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, out_dir: str | None = None) -> DataFrame:
+    """Freeze the main survey table as the benchmark table that later results are compared with.
+
+    Publishes the main table first where there is none yet. Later publications leave the benchmark as it is.
+    """
+    root = table_folder(spark, out_dir, data_dir)
+    published = complete_versions(spark, f"{root}/{MAIN_TABLE}")
+    main = spark.read.parquet(published[-1]) if published else survey_delta_publish(spark, data_dir, as_of, out_dir)
+    return spark.read.parquet(write_replace(main, f"{root}/{BENCHMARK_TABLE}"))
 
 
 # Master-data lookups derived from the input tables: the survey site is the title's region, the title
@@ -217,8 +228,9 @@ def problem_labels(survey: DataFrame) -> F.Column:
     )
 
 
-def has_problem(survey: DataFrame) -> F.Column:
-    return F.exists(problem_labels(survey), lambda p: p.isNotNull())
+def has_problem(survey: DataFrame, ignore: str = "") -> F.Column:
+    """Whether a response has any problem but the one called `ignore`."""
+    return F.exists(problem_labels(survey), lambda p: p.isNotNull() & (p != ignore))
 
 
 def invalid_answers(survey: DataFrame) -> DataFrame:

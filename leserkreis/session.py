@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import SparkSession
 
 from leserkreis.sources.staging import shared_folder
@@ -44,8 +46,12 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return folder
 
 
-def table_folder(spark: SparkSession, out_dir: str | None = None) -> str:
-    """Root folder for the tables the jobs write: ``out_dir`` or the session's warehouse folder."""
+def table_folder(spark: SparkSession, out_dir: str | None = None, data_dir: str | None = None) -> str:
+    """Root folder for the tables the jobs write: `out_dir` or a part of the session's warehouse folder.
+
+    In the warehouse, tables that a later job reads again are kept apart by `data_dir`, the folder they are made from.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/leserkreis"
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/leserkreis"
+    return f"{root}/{sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}" if data_dir else root

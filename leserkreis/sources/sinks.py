@@ -1,108 +1,63 @@
 """Table outputs that are replaced as a whole and never seen half-written.
 
-A table is a folder of immutable versions ``v00000001``, ``v00000002``, ... . Spark's file committer writes
-the ``_SUCCESS`` marker only after every task of a write has committed, so the newest version carrying the
-marker is the current table. Replacing a table writes the next version next to the old ones: readers keep
-seeing the previous version until the new one is complete, a failed write leaves the table as it was, and a
-job may read the current version of a table while it writes the next one. Nothing is deleted except a
-version the same call has just written and must roll back.
+A table is a folder of immutable versions, `v00000001-<id>`, `v00000002-<id>`, ... . Spark's file committer
+writes the `_SUCCESS` marker only after every task of a write has committed, so the newest version with the
+marker is the current table. The random id keeps writers apart that start at the same time: each writes a complete
+version of its own, and readers follow the last one in the order of names. A failed write leaves the table as it
+was, a job may read the current version while it writes the next one, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})(-[0-9a-f]{32})?$")
 
 
-@dataclass(frozen=True)
-class _Folder:
-    spark: SparkSession
-    path: str
+def _versions(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """Name and completeness of every version of a table, the oldest first."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(root):
+        return []
+    folders = [f.getPath() for f in store.listStatus(root) if f.isDirectory() and _VERSION.match(f.getPath().getName())]
+    return sorted((f.getName(), bool(store.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))) for f in folders)
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
-    def versions(self) -> list[tuple[int, bool]]:
-        """(number, committed) of every version folder, ascending."""
-        fs, jpath = self._fs()
-        if not fs.exists(jpath):
-            return []
-        out = []
-        for status in fs.listStatus(jpath):
-            match = _VERSION.match(status.getPath().getName())
-            if match and status.isDirectory():
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                out.append((int(match.group(1)), bool(fs.exists(marker))))
-        return sorted(out)
-
-    def version_path(self, number: int) -> str:
-        return f"{self.path}/v{number:08d}"
-
-    def remove_own_version(self, number: int) -> None:
-        fs, _ = self._fs()
-        jvm = self.spark.sparkContext._jvm
-        fs.delete(jvm.org.apache.hadoop.fs.Path(self.version_path(number)), True)
-
-
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed version of the table at ``path``, or None."""
-    folder = _Folder(spark, path.rstrip("/"))
-    committed = [n for n, ok in folder.versions() if ok]
-    return folder.version_path(committed[-1]) if committed else None
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of the table at `path`, the oldest first."""
+    return [f"{path.rstrip('/')}/{name}" for name, complete in _versions(spark, path) if complete]
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of the table at ``path``."""
-    version = current_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no committed version of the table at {path}")
-    return spark.read.parquet(version)
+    """The current version of the table at `path`."""
+    versions = complete_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete version of the table at {path}")
+    return spark.read.parquet(versions[-1])
 
 
-def write_replace(df: DataFrame, path: str, columns: list[str] | None = None, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the new current version of the table at ``path`` and return the version folder.
+def read_backup(spark: SparkSession, path: str) -> DataFrame:
+    """The version before the current one, or an empty table where there is none.
 
-    ``columns`` selects and orders the output by name, so the written table never depends on the column
-    order of ``df``. The previous version stays current until this write has committed.
+    One new version therefore replaces a published table and its backup in the same moment.
     """
-    spark = df.sparkSession
-    folder = _Folder(spark, path.rstrip("/"))
-    existing = folder.versions()
-    number = (existing[-1][0] + 1) if existing else 1
-    target = folder.version_path(number)
-    out = df.select(*columns) if columns is not None else df
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return target
+    versions = complete_versions(spark, path)
+    return spark.read.parquet(versions[-2]) if len(versions) > 1 else read_current(spark, path).limit(0)
 
 
-def publish_with_backup(delta: DataFrame, main_path: str, backup_path: str) -> DataFrame:
-    """Make ``delta`` the main table and the previous main table the backup.
+def write_replace(df: DataFrame, path: str, columns: list[str] | None = None) -> str:
+    """Write `df` as the new current version of the table at `path` and return the version's folder.
 
-    The backup first receives a copy of the current main table (an empty table with the delta's columns
-    when there is no main table yet); then the main table receives the delta. If the second write fails,
-    the backup version written by this call is removed again, so main and backup stay as they were.
-    Returns the new main table.
+    `columns` selects and orders the output by name, so the written table never depends on the column order
+    of `df`.
     """
-    spark = delta.sparkSession
-    previous = current_version(spark, main_path)
-    if previous is not None:
-        old_main = spark.read.parquet(previous)
-    else:
-        old_main = spark.createDataFrame([], delta.schema)
-    backup_version = write_replace(old_main, backup_path)
-    try:
-        main_version = write_replace(delta, main_path)
-    except Exception:
-        number = int(backup_version.rsplit("/v", 1)[1])
-        _Folder(spark, backup_path.rstrip("/")).remove_own_version(number)
-        raise
-    return spark.read.parquet(main_version)
+    versions = _versions(df.sparkSession, path)
+    number = int(_VERSION.match(versions[-1][0])[1]) + 1 if versions else 1
+    target = f"{path.rstrip('/')}/v{number:08d}-{uuid4().hex}"
+    (df.select(*columns) if columns is not None else df).write.parquet(target)
+    return target

@@ -1,12 +1,11 @@
 """Survey feed as a stream: ingest clean responses, match them to customers, count daily NPS.
 
-The feed is parquet with the declared survey schema, read as a file stream in arrival order. Each job
-keeps its progress in a checkpoint under ``spark.checkpoint.dir``; stopping and restarting resumes from
-the last committed micro-batch. Tables are written with Spark's file sink, which records committed
-batches in its own log, so a replayed batch never adds rows twice. De-duplication keeps every seen
-response_id in the stream's state without a watermark, so a file that arrives out of order never loses
-rows; with the RocksDB state store (see ``leserkreis.session.JOB_CONF``) that state lives on local disk
-and in the checkpoint, not in executor memory.
+The feed is parquet with the declared survey schema, one file or a folder of many, read as a file stream. Each job
+keeps its progress in a checkpoint beside its table; stopping and restarting, also in a new process, resumes from
+the last committed micro-batch. Tables are written with Spark's file sink, which records committed batches in
+its own log, so a replayed batch never adds rows twice. De-duplication keeps every seen response_id in the
+stream's state without a watermark, so a file that arrives out of order never loses rows; the RocksDB state
+store keeps that state on disk, not in executor memory.
 """
 
 from __future__ import annotations
@@ -22,30 +21,39 @@ from leserkreis.operators import profile as P
 from leserkreis.operators import survey as S
 from leserkreis.plans.common import REPORT_DATE
 from leserkreis.plans.survey_jobs import has_problem, problem_labels
-from leserkreis.session import checkpoint_folder, table_folder
+from leserkreis.session import JOB_CONF, table_folder
 from leserkreis.sources.schemas import SURVEY_SCHEMA
 from leserkreis.sources.sinks import read_current, write_replace
-from leserkreis.sources.tables import Tables
+from leserkreis.sources.staging import Staging
+from leserkreis.sources.tables import Tables, read_survey
 
 # A response counts for its submission day when it arrives before the start of the eighth day after it.
 ACCEPT_DAYS = 8
 
 
 def _places(spark: SparkSession, job: str, source: str, out_dir: str | None) -> tuple[str, str]:
-    """(checkpoint folder, table folder) of a job, distinct per source so that feeds never mix."""
-    name = f"{job}-{xxhash.xxh64_hexdigest(source)[:12]}"
-    return f"{checkpoint_folder(spark).rstrip('/')}/{name}", f"{table_folder(spark, out_dir)}/{name}"
+    """(checkpoint folder, table folder) of a job, distinct per source so that feeds never mix.
 
+    A checkpoint without its table, or a table without its checkpoint, would lose or double rows, so one
+    folder holds both.
+    """
+    root = f"{table_folder(spark, out_dir)}/{job}-{xxhash.xxh64_hexdigest(source)[:12]}"
+    return f"{root}/checkpoints", root
 
-FEED_FILES = "survey_responses*.parquet"
 
+def read_feed(spark: SparkSession, folder: str, files: str = "survey_responses*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """The feed in `folder` as a stream: all files whose names match, and all files in folders that match.
 
-def read_feed(spark: SparkSession, folder: str, files: str = FEED_FILES, files_per_batch: int | None = None) -> DataFrame:
-    """Feed files in ``folder`` matching ``files`` as a stream; files not fitting the declared schema fail the batch."""
-    reader = spark.readStream.schema(SURVEY_SCHEMA).option("pathGlobFilter", files)
+    Fails where a file lacks a declared column or has it with another type. Only the files' schemas are read
+    for that.
+    """
+    path = f"{folder.rstrip('/')}/{files}"
+    for file in spark.read.schema(SURVEY_SCHEMA).parquet(path).inputFiles():
+        read_survey(spark, file)
+    reader = spark.readStream.schema(SURVEY_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def once_per_response(feed: DataFrame) -> DataFrame:
@@ -55,6 +63,8 @@ def once_per_response(feed: DataFrame) -> DataFrame:
 
 def run_available(writer, checkpoint: str) -> None:
     """Process everything available now, then stop; resumes from ``checkpoint`` on the next call."""
+    spark = SparkSession.getActiveSession()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", JOB_CONF["spark.sql.streaming.stateStore.providerClass"])
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -62,10 +72,13 @@ def run_available(writer, checkpoint: str) -> None:
 
 
 def survey_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean responses fed from the survey stream, each response once; invalid ones go to a quarantine table."""
+    """Clean responses fed from the survey stream, each response once; invalid ones go to a quarantine table.
+
+    A late response is a valid one.
+    """
     checkpoints, tables = _places(spark, "survey_feed_ingest", data_dir, out_dir)
     responses = once_per_response(read_feed(spark, data_dir))
-    bad = has_problem(responses)
+    bad = has_problem(responses, ignore="late")
     clean = responses.where(~bad)
     quarantined = responses.where(bad).withColumn("problems", F.filter(problem_labels(responses), lambda p: p.isNotNull()))
     run_available(clean.writeStream.format("parquet").option("path", f"{tables}/clean"), f"{checkpoints}/clean")
@@ -76,14 +89,15 @@ def survey_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 def survey_delta_stream(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, out_dir: str | None = None) -> DataFrame:
     """Append newly arriving responses, matched to customers and profiles, to the streaming delta table.
 
-    The customer side (numbers, usage profile, age classes) is static; each micro-batch is matched to it
-    with the same join as the batch refresh.
+    The customer side (numbers, usage profile, age classes) is static: the usage profile is computed once per
+    run, and each micro-batch is matched to it with the same join as the batch refresh.
     """
     t = Tables(spark, data_dir)
     checkpoints, tables = _places(spark, "survey_delta_stream", data_dir, out_dir)
     person = t.person()
     responses = once_per_response(read_feed(spark, data_dir))
-    delta = S.survey_delta(responses, person, P.profile_with_usage(person, as_of), t.read("age_classes"), keep_response_id=True)
+    profile = Staging(spark, "usage-profile").keep(P.profile_with_usage(person, as_of))
+    delta = S.survey_delta(responses, person, profile, t.read("age_classes"), keep_response_id=True)
     out = delta.select(*S.DELTA_COLUMNS, "response_id")
     run_available(out.writeStream.format("parquet").option("path", f"{tables}/delta"), f"{checkpoints}/delta")
     return spark.read.parquet(f"{tables}/delta").select(*S.DELTA_COLUMNS, "response_id")
@@ -105,8 +119,8 @@ def survey_daily_nps_stream(spark: SparkSession, data_dir: str, out_dir: str | N
         .groupBy("submit_date")
         .agg(
             F.count(F.when(F.col("_ok"), 1)).alias("responses"),
-            F.count(F.when(F.col("_ok") & (F.col("NPS") >= 9), 1)).alias("promoters"),
-            F.count(F.when(F.col("_ok") & (F.col("NPS") <= 6), 1)).alias("detractors"),
+            F.count(F.when(F.col("_ok") & F.col("NPS").between(9, 10), 1)).alias("promoters"),
+            F.count(F.when(F.col("_ok") & F.col("NPS").between(0, 6), 1)).alias("detractors"),
             F.count(F.when(~F.col("_ok"), 1)).alias("late_dropped"),
         )
     )

@@ -24,12 +24,14 @@ def test_chains_resolve_break_and_cycle(spark):
         person(5, master=6), person(6, master=5),  # circle
         person(7, master=1), person(7, master=2),  # two masters
         person(8, master=7),  # points to an ambiguous record
+        person(10), person(10, master=11), person(9, master=10),  # ambiguous, and one of its own masters
     ]
     got = {r.uid: (r.root_uid, r.hops, r.status) for r in resolve_chains(spark, person_df(spark, rows)).collect()}
     assert got == {
         1: (1, 0, "resolved"), 2: (1, 1, "resolved"), 3: (1, 2, "resolved"),
         4: (None, 1, "broken"), 5: (None, 2, "cycle"), 6: (None, 2, "cycle"),
         7: (None, None, "ambiguous"), 8: (None, 1, "broken"),
+        9: (None, 1, "broken"), 10: (None, None, "ambiguous"),
     }
 
 
@@ -69,13 +71,43 @@ def test_feed_ingest_survives_restart_and_counts_each_response_once(spark, data_
     shutil.copyfile(os.path.join(feed, "survey_responses_1.parquet"), os.path.join(feed, "survey_responses_3.parquet"))
     final = survey_stream.survey_feed_ingest(spark, feed, out_dir)
     again = survey_stream.survey_feed_ingest(spark, feed, out_dir)
-    invalid = survey_jobs.invalid_answers(source).select("response_id").distinct()
+    invalid = survey_jobs.invalid_answers(source).where("problem != 'late'").select("response_id").distinct()
     expected = source.dropDuplicates(["response_id"]).join(invalid, "response_id", "left_anti")
     assert out1 <= final.count()
     assert sorted(r.response_id for r in final.collect()) == sorted(r.response_id for r in expected.collect())
     assert again.count() == final.count()
 
 
+def test_feed_may_be_a_folder_and_resumes_in_a_new_session(spark, data_root, out_dir):
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "survey_responses.parquet"))
+    source.limit(40).repartition(3).write.parquet(os.path.join(feed, "survey_responses.parquet"))
+    survey_stream.survey_feed_ingest(spark, feed, out_dir)
+    source.write.mode("append").parquet(os.path.join(feed, "survey_responses.parquet"))
+    other = spark.newSession()
+    final = survey_stream.survey_feed_ingest(other, feed, out_dir)
+    invalid = survey_jobs.invalid_answers(source).where("problem != 'late'").select("response_id").distinct()
+    expected = source.dropDuplicates(["response_id"]).join(invalid, "response_id", "left_anti")
+    assert sorted(r.response_id for r in final.collect()) == sorted(r.response_id for r in expected.collect())
+
+
+def test_feed_file_without_a_declared_column_fails(spark, data_root, out_dir):
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "survey_responses.parquet"))
+    pq.write_table(source.toArrow(), os.path.join(feed, "survey_responses_1.parquet"))
+    pq.write_table(source.drop("NPS").toArrow(), os.path.join(feed, "survey_responses_2.parquet"))
+    with pytest.raises(ValueError, match="missing column NPS"):
+        survey_stream.survey_feed_ingest(spark, feed, out_dir)
+
+
+def test_delta_stream_equals_the_refresh(spark, data_root, out_dir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = survey_stream.survey_delta_stream(spark, data_dir, out_dir=out_dir)
+    assert got.count() == survey_stream.survey_delta_stream(spark, data_dir, out_dir=out_dir).count()
+    want = survey_jobs._delta(spark, data_dir, survey_jobs.REPORT_DATE, keep_response_id=True).select(*got.columns).distinct()
+    assert got.distinct().exceptAll(want).isEmpty() and want.exceptAll(got.distinct()).isEmpty()
+
+
 def test_daily_nps_stream_counts_late_responses_apart(spark, data_root, out_dir):
     data_dir = os.path.join(data_root, "sf0.001")
     out = {r.submit_date: r for r in survey_stream.survey_daily_nps_stream(spark, data_dir, out_dir).collect()}

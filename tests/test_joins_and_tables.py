@@ -1,12 +1,13 @@
 """Spread joins equal plain joins; table versions are replaced whole and rolled back on failure."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from leserkreis.operators.joins import hot_key_join, spread_join
-from leserkreis.sources.sinks import publish_with_backup, read_current, write_replace
+from leserkreis.sources.sinks import complete_versions, read_backup, read_current, write_replace
 
 
 def test_spread_join_equals_plain_join(spark):
@@ -38,14 +39,21 @@ def test_replace_keeps_previous_version_until_commit(spark, out_dir):
     assert [r.a for r in read_current(spark, path).collect()] == [2]
 
 
-def test_publish_keeps_backup_and_is_repeatable(spark, out_dir):
-    main, backup = os.path.join(out_dir, "main"), os.path.join(out_dir, "backup")
-    first = spark.createDataFrame([(1,)], "a int")
-    publish_with_backup(first, main, backup)
-    assert read_current(spark, backup).count() == 0
-    second = spark.createDataFrame([(2,)], "a int")
-    publish_with_backup(second, main, backup)
-    assert [r.a for r in read_current(spark, backup).collect()] == [1]
-    publish_with_backup(second, main, backup)
-    assert [r.a for r in read_current(spark, main).collect()] == [2]
-    assert [r.a for r in read_current(spark, backup).collect()] == [2]
+def test_backup_is_the_version_before(spark, out_dir):
+    path = os.path.join(out_dir, "main")
+    frame = lambda n: spark.createDataFrame([(n,)], "a int")
+    write_replace(frame(1), path)
+    assert read_backup(spark, path).count() == 0 and read_backup(spark, path).columns == ["a"]
+    write_replace(frame(2), path)
+    with pytest.raises(Exception):
+        write_replace(frame(3).where(F.assert_true(F.lit(False)).isNull()), path)
+    assert [[r.a for r in t.collect()] for t in (read_current(spark, path), read_backup(spark, path))] == [[2], [1]]
+
+
+def test_simultaneous_writers_give_complete_versions(spark, out_dir):
+    path = os.path.join(out_dir, "t")
+    frames = [spark.range(n * 1000, n * 1000 + 1000).repartition(3) for n in range(6)]
+    with ThreadPoolExecutor(6) as pool:
+        written = list(pool.map(lambda f: write_replace(f, path), frames))
+    assert sorted(written) == complete_versions(spark, path)
+    assert {spark.read.parquet(v).distinct().count() for v in written} == {1000} and read_current(spark, path).count() == 1000

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from leserkreis.functions.codes import nps_class_counts
 from leserkreis.functions.names import drop_duplicate_columns_ci, project_required, strip_join_suffixes
 from leserkreis.operators import modes as M
 from leserkreis.operators import study as ST
@@ -62,3 +63,15 @@ def test_adaptive_threshold_falls_back_only_for_small_titles(spark):
     assert counts == {"NORDSTERN_Medien_a": 120, "NORDSTERN_Medien_b": 10}
     one = reach.where("X_lfd_ID = 1").first()
     assert (one.KGS_5, one.KGS_3, one.Altersklasse, one.Geschlecht) == ("03101", "031", "40-50", "männlich")
+
+
+def test_columns_that_differ_in_case_keep_the_first(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4)], "a int, b int, c int, d int").toDF("Col", "x", "col", "X")
+    got = drop_duplicate_columns_ci(df)
+    assert got.columns == ["Col", "x"] and tuple(got.first()) == (1, 2)
+
+
+def test_scores_outside_the_scale_are_neither_promoter_nor_detractor(spark):
+    df = spark.createDataFrame([(n,) for n in (-1, 0, 6, 7, 9, 10, 11, 99)], "nps int")
+    got = df.select(*nps_class_counts(df.nps)).collect()
+    assert [tuple(r) for r in got] == [(0, 0), (0, 1), (0, 1), (0, 0), (1, 0), (1, 0), (0, 0), (0, 0)]
