@@ -1,95 +1,71 @@
 """Follow master links from every record to its final master record.
 
-Each record points to one master (uid -> master_uid). Walking the links ends at a record that is its own
-master (resolved), at a record that is missing or has several masters (broken), or returns to a record
-already visited (cycle). The walk advances all records one link per round as a join of the open walks
-with the link table; a round's result is checkpointed to the shared checkpoint folder so that the plan
-stays short and a lost executor only repeats the current round.
+Each record points to one master (uid -> master_uid). Following the links ends at a record that is its own master
+(resolved), at one that is missing or has several masters (broken), or comes back to a record already seen (cycle).
+
+Every round doubles the links that a record has followed: it takes over the pointer of the record it points to. So
+chains end after a number of rounds that grows with the logarithm of their length. Records still open once a
+round finishes none lead into cycles; only these are walked link by link, to count their links.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leserkreis.operators.joins import hot_key_join
-from leserkreis.session import checkpoint_folder
+from leserkreis.sources.staging import Staging
 
 
 def master_links(person: DataFrame) -> DataFrame:
-    """(uid, master, ambiguous): the master of every uid, NULL with ambiguous=true when it has several."""
+    """(uid, master, ambiguous): the least master of every uid, ambiguous where it has several."""
     pairs = person.select("uid", "master_uid").distinct()
-    return pairs.groupBy("uid").agg(
-        F.min("master_uid").alias("master"), (F.count(F.lit(1)) > 1).alias("ambiguous")
-    )
+    return pairs.groupBy("uid").agg(F.min("master_uid").alias("master"), (F.count(F.lit(1)) > 1).alias("ambiguous"))
 
 
-def resolve_chains(spark: SparkSession, person: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(uid, root_uid, hops, status) for every distinct uid of ``person``.
+def _walk_cycles(rest: DataFrame, links: DataFrame, staging: Staging) -> DataFrame:
+    """(uid, hops) of records that lead into a cycle: the links followed until a record comes up again."""
+    step = links.select(F.col("uid").alias("at"), F.col("master").alias("next"))
+    walks, done = rest.select("uid", F.col("uid").alias("at"), F.array("uid").alias("path")), []
+    while not walks.isEmpty():
+        moved = staging.keep(walks.join(step, "at"))
+        again = F.array_contains("path", F.col("next"))
+        done.append(moved.where(again).select("uid", F.size("path").alias("hops")))
+        walks = moved.where(~again).select("uid", F.col("next").alias("at"), F.concat("path", F.array("next")).alias("path"))
+    return reduce(DataFrame.union, done)
 
-    Rounds continue while walks are open; every walk ends after at most as many links as there are
-    records, so the loop terminates. ``max_rounds`` only guards against runaway jobs and raises if hit.
-    """
-    checkpoint_folder(spark)
-    links = master_links(person).checkpoint(eager=True)
-    step = links.select(F.col("uid").alias("cur"), F.col("master").alias("next"), F.col("ambiguous").alias("next_ambiguous"))
 
-    walks = links.select(
-        "uid",
-        F.col("uid").alias("cur"),
-        F.lit(0).alias("hops"),
-        F.array(F.col("uid")).alias("path"),
-        F.when(F.col("ambiguous"), F.lit("ambiguous")).alias("status"),
-        F.lit(None).cast("long").alias("root_uid"),
-    )
-    finished = walks.where(F.col("status").isNotNull())
-    open_walks = walks.where(F.col("status").isNull())
-    rounds = 0
-    while True:
-        open_walks = open_walks.checkpoint(eager=True)
-        if open_walks.isEmpty():
-            break
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"master chains still open after {max_rounds} rounds")
-        moved = hot_key_join(open_walks, step, ["cur"], "left")
-        # cur is a master of itself: resolved at cur.
-        resolved = F.col("next") == F.col("cur")
-        # cur is missing from person, or has several masters: the chain is broken.
-        broken = F.col("next").isNull() | F.col("next_ambiguous")
-        decided = moved.select(
-            "uid",
-            "cur",
-            "hops",
-            "path",
-            # An ambiguous record may name itself as one of its masters; it still ends the chain.
-            F.when(broken & (F.col("hops") > 0), F.lit("broken"))
-            .when(resolved, F.lit("resolved"))
-            .when(F.array_contains(F.col("path"), F.col("next")), F.lit("cycle"))
-            .alias("status"),
-            "next",
-        )
-        done = decided.where(F.col("status").isNotNull()).select(
-            "uid",
-            "cur",
-            F.when(F.col("status") == "cycle", F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
-            "path",
-            "status",
-            F.when(F.col("status") == "resolved", F.col("cur")).alias("root_uid"),
+def resolve_chains(spark: SparkSession, person: DataFrame) -> DataFrame:
+    """(uid, root_uid, hops, status) for every distinct uid of `person`."""
+    staging = Staging(spark, "master-chains")
+    links = staging.keep(master_links(person))
+    own = ~F.col("ambiguous") & (F.col("uid") == F.col("master"))
+    status = F.when(F.col("ambiguous"), "ambiguous").when(own, "resolved")
+    start = links.select("uid", F.col("master").alias("to"), F.when(own, 0).otherwise(1).alias("hops"), status.alias("status"))
+    finished, open_ = [start.where("status is not null")], start.where("status is null")
+    while not open_.isEmpty():
+        known = reduce(DataFrame.union, [*finished, open_])
+        ahead = known.select(F.col("uid").alias("to"), F.col("to").alias("far"), F.col("hops").alias("more"), F.col("status").alias("then"))
+        stops = F.col("more").isNull() | (F.col("then") == "ambiguous")
+        moved = staging.keep(
+            open_.drop("status").join(ahead, "to", "left").select(
+                "uid",
+                F.when(stops, F.col("to")).otherwise(F.col("far")).alias("to"),
+                F.when(stops, F.col("hops")).otherwise(F.col("hops") + F.col("more")).alias("hops"),
+                F.when(stops, "broken").otherwise(F.col("then")).alias("status"),
+            )
         )
-        finished = finished.unionByName(done)
-        open_walks = decided.where(F.col("status").isNull()).select(
-            "uid",
-            F.col("next").alias("cur"),
-            (F.col("hops") + 1).alias("hops"),
-            F.concat(F.col("path"), F.array(F.col("next"))).alias("path"),
-            F.lit(None).cast("string").alias("status"),
-            F.lit(None).cast("long").alias("root_uid"),
-        )
-        finished = finished.checkpoint(eager=True)
-    return finished.select(
+        ended = moved.where("status is not null")
+        if ended.isEmpty():
+            cycles = _walk_cycles(moved, links, staging)
+            finished.append(cycles.select("uid", F.lit(None).cast("long").alias("to"), "hops", F.lit("cycle").alias("status")))
+            break
+        finished.append(ended)
+        open_ = moved.where("status is null")
+    return reduce(DataFrame.union, finished).select(
         "uid",
-        "root_uid",
+        F.when(F.col("status") == "resolved", F.col("to")).alias("root_uid"),
         F.when(F.col("status") != "ambiguous", F.col("hops")).cast("int").alias("hops"),
         "status",
     )

@@ -1,4 +1,8 @@
-"""Join helpers: size-checked broadcasts and a join that spreads hot keys over several tasks."""
+"""A join that spreads known hot keys over several tasks.
+
+Other joins leave the strategy to adaptive execution: it broadcasts a side by its measured bytes and splits
+skewed partitions.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Fixed lookups (names, postcodes, age classes, titles) stay far below this many rows.
-LOOKUP_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned unmarked, so the planner
-    falls back to a shuffle join instead of shipping an unbounded table to every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def spread_join(
     left: DataFrame,
@@ -52,39 +42,3 @@ def spread_join(
         ),
     )
     return salted_left.join(salted_right, list(on) + ["_salt"], how).drop("_salt")
-
-
-def hot_key_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str,
-    *,
-    hot_rows: int = 100_000,
-    buckets: int = 64,
-) -> DataFrame:
-    """Equi-join that finds the keys of ``left`` holding more than ``hot_rows`` rows and spreads them.
-
-    One extra aggregation counts rows per key (partial aggregation keeps it to one row per key and task).
-    There are at most ``rows(left) / hot_rows`` hot keys, which bounds the broadcast of the hot-key list.
-    Rows of hot keys are salted by a hash of the whole row, so a retried task salts them the same way.
-    """
-    hot = (
-        left.groupBy(*on)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .select(*on, F.lit(True).alias("_hot"))
-    )
-    flagged_left = left.join(F.broadcast(hot), list(on), "left")
-    flagged_right = right.join(F.broadcast(hot), list(on), "left")
-    hot_flag = F.coalesce(F.col("_hot"), F.lit(False))
-    return spread_join(
-        flagged_left,
-        flagged_right.withColumnRenamed("_hot", "_hot_r"),
-        on,
-        how,
-        left_hot=hot_flag,
-        right_hot=F.coalesce(F.col("_hot_r"), F.lit(False)),
-        salt_from=list(left.columns),
-        buckets=buckets,
-    ).drop("_hot", "_hot_r")

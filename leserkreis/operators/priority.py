@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leserkreis.functions.codes import gender_from_salutation
 from leserkreis.operators.contracts import EXCLUDED_ORGS
-from leserkreis.operators.joins import hot_key_join
 
 # Salutations of private persons whose contracts and rows count; references also count for 'Undefiniert'.
 PERSON_SALUTATIONS = ("Herr", "Frau")
@@ -62,7 +61,8 @@ def priority_profile(person: DataFrame, excluded_orgs: tuple[str, ...] = EXCLUDE
     """Distinct private person rows with their master record's chosen medium and reference.
 
     Person rows are made distinct first (partial aggregation collapses copies), then joined with the two
-    per-master choices; master records holding very many rows are spread over several tasks.
+    per-master choices. These have one row per master record, so adaptive execution can split the rows of one
+    that holds very many people.
     """
     people = (
         _kept(person, excluded_orgs)
@@ -78,7 +78,7 @@ def priority_profile(person: DataFrame, excluded_orgs: tuple[str, ...] = EXCLUDE
         .dropDuplicates()
     )
     choices = medium_choice(person, excluded_orgs).join(reference_choice(person, excluded_orgs), "master_uid", "inner")
-    joined = hot_key_join(people, choices, ["master_uid"], "inner")
+    joined = people.join(choices, "master_uid")
     return joined.select(
         "master_uid",
         "org_name",

@@ -18,7 +18,6 @@ from leserkreis.operators.contracts import (
     private_addresses,
     profile_media,
 )
-from leserkreis.operators.joins import broadcast_if_small
 
 # Titles that never form a profile row (children's and special editions).
 EXCLUDED_TITLES = ("kind", "rs")
@@ -57,7 +56,7 @@ def profile_core(person: DataFrame, as_of: dt.date | str, excluded_orgs: tuple[s
 
 def attach_title_region(profile: DataFrame, title_regions: DataFrame) -> DataFrame:
     """Region and study key of the profile's title by exact code; NULL for titles without a row."""
-    lookup = broadcast_if_small(title_regions.select("Titel", *TITLE_REGION_COLUMNS))
+    lookup = title_regions.select("Titel", *TITLE_REGION_COLUMNS)
     return profile.join(lookup, "Titel", "left")
 
 
@@ -83,7 +82,7 @@ def name_demographics(birth_years: DataFrame, genders: DataFrame, as_of: dt.date
     gd = genders.where(F.col("Geschlecht").isin(*GENDER_LABELS)).select(
         normalise_name(F.col("Vorname")).alias("_name"), F.col("Geschlecht").alias("Gender")
     )
-    return by.join(broadcast_if_small(gd), "_name", "inner").select(
+    return by.join(gd, "_name", "inner").select(
         "Vorname",
         "Geburtsjahr",
         (F.lit(year) - F.col("Geburtsjahr")).cast("int").alias("Alter"),
@@ -94,7 +93,7 @@ def name_demographics(birth_years: DataFrame, genders: DataFrame, as_of: dt.date
 
 def attach_demographics(profile: DataFrame, names: DataFrame) -> DataFrame:
     """Repeat each profile row for every name candidate of its first name (none: NULL Gender, Alter)."""
-    lookup = broadcast_if_small(names.select("_name", "Gender", "Alter"))
+    lookup = names.select("_name", "Gender", "Alter")
     return (
         profile.withColumn("_name", normalise_name(F.col("Vorname")))
         .join(lookup, "_name", "left")
@@ -104,7 +103,7 @@ def attach_demographics(profile: DataFrame, names: DataFrame) -> DataFrame:
 
 def attach_region(profile: DataFrame, postcode_regions: DataFrame) -> DataFrame:
     """Repeat each profile row for every lookup row of its postcode (exact text; none: NULL keys)."""
-    lookup = broadcast_if_small(postcode_regions.select("PLZ", "KGS", "KGS5", "KGS3"))
+    lookup = postcode_regions.select("PLZ", "KGS", "KGS5", "KGS3")
     return profile.join(lookup, "PLZ", "left")
 
 

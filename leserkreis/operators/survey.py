@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leserkreis.functions.codes import number_key, survey_gp_number, typed_number_key
 from leserkreis.operators.contracts import canonical_rows, explode_references
-from leserkreis.operators.joins import broadcast_if_small, spread_join
+from leserkreis.operators.joins import spread_join
 from leserkreis.operators.profile import PROFILE_CORE_COLUMNS, USAGE_COLUMNS
 from leserkreis.sources.schemas import ANSWER_COLUMNS, NPS_TEXT_COLUMNS
 
@@ -148,7 +148,7 @@ def update_from_lookup(
     )
     if condition_null_key:
         right = right.where(F.col("_lk").isNotNull())
-    joined = df.join(broadcast_if_small(right), F.col(left_key).cast("string") == F.col("_lk"), "left")
+    joined = df.join(right, F.col(left_key).cast("string") == F.col("_lk"), "left")
     for dst in set_columns:
         joined = joined.withColumn(dst, F.coalesce(F.col("_new_" + dst), F.col(dst)))
     return joined.select(*df.columns)

@@ -181,3 +181,34 @@ def region_lookup_preview(spark: SparkSession, data_dir: str, rows: int = 1000)
     """The first ``rows`` rows of the postcode lookup, in postcode order so the preview is repeatable."""
     lookup = Tables(spark, data_dir).read("postcode_regions")
     return lookup.orderBy("PLZ", "KGS").limit(rows)
+
+
+# Organisations whose subscribers a campaign may address; whatever is not listed stays out.
+CAMPAIGN_ORGS = ("ruhr_medien", "spree_medien", "hafen_verlag", "harz_medien", "thue_medien", "elbe_medien")
+
+
+def campaign_audience(
+    spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, orgs: tuple[str, ...] = CAMPAIGN_ORGS, out_dir: str | None = None
+) -> DataFrame:
+    """E-mail addresses of customers with a running contract for an allowed title, each address once.
+
+    Allowed are the listed organisations and the titles of title_regions. The table campaign_left_out tells which
+    other organisations and title codes occur, with their customers.
+    """
+    t = Tables(spark, data_dir)
+    customers = t.person().where("uid = master_uid").select("uid", "org_name", "sub", "reference")
+    titles = t.read("title_regions").select(F.col("Titel").alias("title"))
+    contracts = customers.select("uid", "org_name", F.explode("sub").alias("c")).select("uid", "org_name", "c.*")
+    allowed = F.coalesce(F.col("org_name").isin(*orgs), F.lit(False))
+    running = (utc_date(F.col("start_dtz")) <= F.lit(as_of)) & (utc_date(F.col("end_dtz")) > F.lit(as_of))
+    keys = contracts.where(allowed & running).join(titles, "title", "left_semi").select("uid", "org_name").distinct()
+    references = customers.where(allowed).select("uid", "org_name", F.explode("reference").alias("r")).where("r.reference = 'email'")
+    emails = references.select("uid", "org_name", F.lower(F.regexp_replace("r.address", r"^\s+|\s+$", "")).alias("email"))
+    audience = (
+        emails.where("email != ''").join(keys, ["uid", "org_name"], "left_semi")
+        .groupBy("email").agg(F.min("uid").alias("uid"), F.count_distinct("uid").alias("customers"))
+    )
+    counted = lambda rows, kind, value: rows.groupBy(F.lit(kind).alias("kind"), F.col(value).alias("value")).agg(F.count_distinct("uid").alias("customers"))
+    left_out = counted(customers.where(~allowed), "organisation", "org_name").union(counted(contracts.join(titles, "title", "left_anti"), "title", "title"))
+    write_and_read(spark, left_out, "campaign_left_out", out_dir)
+    return write_and_read(spark, audience, "campaign_audience", out_dir)

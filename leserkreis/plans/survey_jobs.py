@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from leserkreis.functions.codes import medium_code, nps_class_counts, nps_score, utc_date
 from leserkreis.operators import profile as P
 from leserkreis.operators import survey as S
-from leserkreis.operators.joins import broadcast_if_small
 from leserkreis.plans.common import REPORT_DATE, write_and_read
 from leserkreis.session import table_folder
 from leserkreis.sources.sinks import complete_versions, write_replace
@@ -92,10 +91,10 @@ def survey_update_from_lookups(spark: SparkSession, data_dir: str, as_of: dt.dat
                          F.dense_rank().over(Window.orderBy("Titel")).alias("TITEL_ORDER"))
     geo = t.read("postcode_regions").groupBy("PLZ").agg(F.min("KGS").alias("GEO_KOORDINATE"))
     out = (
-        delta.join(broadcast_if_small(site), F.col("Titel") == F.col("_t"), "left")
+        delta.join(site, F.col("Titel") == F.col("_t"), "left")
         .drop("_t")
         .withColumn("MEDIUM_ORDER", F.when(F.col("Medium").isNotNull(), medium_code(F.col("Medium")).cast("int")))
-        .join(broadcast_if_small(geo.withColumnRenamed("PLZ", "_plz")), F.col("PLZ") == F.col("_plz"), "left")
+        .join(geo.withColumnRenamed("PLZ", "_plz"), F.col("PLZ") == F.col("_plz"), "left")
         .drop("_plz")
     )
     return out
@@ -124,13 +123,32 @@ def nps_by_age_class(spark: SparkSession, data_dir: str) -> DataFrame:
     ages = t.read("age_classes")
     S.check_unique_ages(ages)
     responses = t.survey().where(F.col("NPS").isNotNull()).dropDuplicates(["response_id"])
-    lookup = broadcast_if_small(ages.select(F.col("ALTER").alias("_a"), F.col("AK_SURVEYS").alias("age_class")))
+    lookup = ages.select(F.col("ALTER").alias("_a"), F.col("AK_SURVEYS").alias("age_class"))
     rows = responses.join(lookup, F.col("ALTER").cast("string") == F.col("_a"), "left").select(
         "age_class", F.col("NPS").alias("_nps")
     )
     return _nps_table(rows, "age_class")
 
 
+def survey_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between submission and receipt of the responses of every organisation, to set the window for late ones.
+
+    days is the least whole number of days after submission within which the response had arrived. A response
+    counts in every organisation whose customers it matches; without a number or a match its org_name is NULL.
+    """
+    t = Tables(spark, data_dir)
+    day = 86_400_000_000
+    waited = F.unix_micros("received_at") - F.unix_micros("submitted_at")
+    responses = t.survey().dropDuplicates(["response_id"])
+    days = responses.select("response_id", F.greatest(F.lit(0), F.ceil(waited / F.lit(day))).cast("int").alias("days"))
+    numbered = responses.where(F.trim("Kundennr") != "")
+    orgs = S.survey_customer_pairs(numbered, t.person()).where("org_name is not null").select("response_id", "org_name").distinct()
+    counts = days.join(orgs, "response_id", "left").groupBy("org_name", "days").agg(F.count(F.lit(1)).alias("responses"))
+    so_far = Window.partitionBy("org_name").orderBy("days")
+    share = F.sum("responses").over(so_far) / F.sum("responses").over(Window.partitionBy("org_name"))
+    return counts.select("org_name", "days", "responses", share.alias("share_within"))
+
+
 def survey_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per submission day: responses, empty numbers, and responses matching no, one or several customers."""
     t = Tables(spark, data_dir)

@@ -35,6 +35,14 @@ def test_chains_resolve_break_and_cycle(spark):
     }
 
 
+def test_long_chains_and_tails_of_cycles(spark):
+    rows = [person(1)] + [person(n, master=n - 1) for n in range(2, 60)]
+    rows += [person(100, master=102), person(101, master=100), person(102, master=101), person(103, master=102), person(104, master=103)]
+    got = {r.uid: (r.root_uid, r.hops, r.status) for r in resolve_chains(spark, person_df(spark, rows)).collect()}
+    assert all(got[n] == (1, n - 1, "resolved") for n in range(1, 60))
+    assert [got[n] for n in range(100, 105)] == [(None, h, "cycle") for h in (3, 3, 3, 4, 5)]
+
+
 def test_key_drivers_match_numpy_least_squares(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     fit = {r.term: r.coefficient for r in survey_jobs.nps_key_drivers(spark, data_dir).collect()}

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from leserkreis.operators.joins import hot_key_join, spread_join
+from leserkreis.operators.joins import spread_join
 from leserkreis.sources.sinks import complete_versions, read_backup, read_current, write_replace
 
 
@@ -20,15 +20,6 @@ def test_spread_join_equals_plain_join(spark):
     assert sorted(plain.select("id", "key", "v").collect()) == sorted(spread.select("id", "key", "v").collect())
 
 
-def test_hot_key_join_equals_plain_join(spark):
-    left = spark.createDataFrame([(i, 1 if i < 150 else i) for i in range(300)], "id int, m int")
-    right = spark.createDataFrame([(1, "a"), (200, "b"), (250, "c")], "m int, x string")
-    for how in ("inner", "left"):
-        plain = left.join(right, "m", how).select("id", "m", "x")
-        hot = hot_key_join(left, right, ["m"], how, hot_rows=50, buckets=4).select("id", "m", "x")
-        assert sorted(plain.collect()) == sorted(hot.collect())
-
-
 def test_replace_keeps_previous_version_until_commit(spark, out_dir):
     path = os.path.join(out_dir, "t")
     write_replace(spark.createDataFrame([(1,)], "a int"), path)
