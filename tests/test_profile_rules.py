@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from leserkreis.functions import codes
+from leserkreis.operators.priority import priority_profile
 from leserkreis.operators import contracts as C
 from leserkreis.operators import profile as P
 from tests.rows import address, contract, person, person_df, ts
@@ -87,3 +88,20 @@ def test_customer_numbers_compare_on_last_ten_characters(spark):
     df = spark.createDataFrame([("12345678",), ("0012345678",), ("1234 5678",), ("",), (None,), ("12345678901",)], "k string")
     got = [r.g for r in df.select(codes.survey_gp_number(F.col("k")).alias("g")).collect()]
     assert got == ["0012345678", "0012345678", "0012345678", "", None, "2345678901"]
+
+
+def test_priority_profile_chooses_once_per_master(spark):
+    email, phone = ("crm", "email", "a@example.org"), ("crm", "phone", "1")
+    rows = [
+        person(1, subs=[contract(ts(2020), ts(2021), "print"), contract(ts(2019), ts(2021), "sms")], refs=[phone, email]),
+        person(2, master=1, subs=[contract(ts(2018), ts(2021), "pc")], refs=[email], addr=address(first="Ben", salutation="Herr")),
+        person(2, master=1, addr=address(first="Ben", salutation="Herr")),
+        person(3, subs=[contract(ts(2020), ts(2021), "pc"), contract(ts(2020), ts(2022), "ep")], refs=[phone]),
+        person(4, org=None, subs=[contract(ts(2020), ts(2021), "print")], refs=[email]),
+        person(5, subs=[], refs=[email]),
+    ]
+    got = priority_profile(person_df(spark, rows)).collect()
+    # An unknown medium comes before print, an e-mail address before others; copies of a person count once.
+    assert sorted((r.master_uid, r.First_Name, r.Sub_Medium, r.Reference_Type) for r in got) == [
+        (1, "Anna", "sms", "email"), (1, "Ben", "sms", "email"), (3, "Anna", "ep", "phone"),
+    ]
