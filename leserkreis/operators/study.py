@@ -104,9 +104,12 @@ def title_reach(
     high: int = HIGH_LEVEL,
     low: int = LOW_LEVEL,
     min_readers: int = MIN_READERS,
+    carry: str | None = None,
 ) -> DataFrame:
     """Long reader rows with the adaptive threshold, respondent answers and derived demographics.
 
+    With ``carry``, every other column of the basis comes along, its name prefixed, from the same join.
+
     Titles with 1 to ``min_readers - 1`` respondents at ``high`` keep readers at ``low`` as well; titles
     without any reader at ``high`` get no fallback. The basis is joined while the table is still one row
     per respondent, before the long form multiplies the rows; the per-title counts are a schema-sized
@@ -114,10 +117,11 @@ def title_reach(
     """
     cols = title_columns(print_reach, parts)
     counts = readers_per_title(print_reach, cols, [high]).withColumnRenamed(f"readers_{high}", "_n_high")
+    carried = {carry + c: quoted(c) for c in basis.columns if c != ID} if carry else {}
     wide = print_reach.select(*RESPONDENT_COLUMNS, *[quoted(c) for c in cols]).join(
-        basis.select(ID, *BASIS_ATTRIBUTES), ID, "left"
+        basis.select(ID, *BASIS_ATTRIBUTES, *[column.alias(name) for name, column in carried.items()]), ID, "left"
     )
-    long = long_form(wide, RESPONDENT_COLUMNS + BASIS_ATTRIBUTES, cols, "title_column", "Wert")
+    long = long_form(wide, [*RESPONDENT_COLUMNS, *BASIS_ATTRIBUTES, *carried], cols, "title_column", "Wert")
     small = (F.col("_n_high") >= 1) & (F.col("_n_high") < min_readers)
     kept = long.join(F.broadcast(counts), "title_column", "inner").where(
         (F.col("Wert") >= high) | (small & (F.col("Wert") >= low))
@@ -134,6 +138,7 @@ def title_reach(
         F.substring(kgs5, 1, 3).alias("KGS_3"),
         study_age_class(F.col("S_Alter")).alias("Altersklasse"),
         gender_from_code(F.col("S_Geschlecht")).alias("Geschlecht"),
+        *[quoted(name) for name in carried],
     )
 
 
@@ -147,9 +152,14 @@ def replicate_by_weight(df: DataFrame, copies: str) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col(copies)))).drop("_copy")
 
 
-def attach_all_columns(long: DataFrame, basis: DataFrame, key: str = ID, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Left join with every basis column; names present on both sides get ``_x`` (left) and ``_y`` (right)."""
-    clash = (set(long.columns) & set(basis.columns)) - {key}
-    left = long.select(*[quoted(c).alias(c + suffixes[0]) if c in clash else quoted(c) for c in long.columns])
-    right = basis.select(*[quoted(c).alias(c + suffixes[1]) if c in clash else quoted(c) for c in basis.columns])
-    return left.join(right, key, "left")
+def title_reach_all_columns(print_reach: DataFrame, basis: DataFrame, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Reader rows with every basis column; names present on both sides get ``_x`` (reach) and ``_y`` (basis)."""
+    carry = "_basis_"
+    reach = title_reach(print_reach, basis, carry=carry)
+    own = [c for c in reach.columns if not c.startswith(carry)]
+    other = [c for c in basis.columns if c != ID]
+    clash = set(own) & set(other)
+    return reach.select(
+        *[quoted(c).alias(c + suffixes[0]) if c in clash else quoted(c) for c in own],
+        *[quoted(carry + c).alias(c + suffixes[1] if c in clash else c) for c in other],
+    )

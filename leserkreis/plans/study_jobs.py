@@ -131,8 +131,7 @@ def title_reach_weighted(spark: SparkSession, data_dir: str, out_dir: str | None
 def _full_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach rows with every basis column (clashing names suffixed) and the copy count ``_n``."""
     t = Tables(spark, data_dir)
-    reach = _reach(spark, data_dir)
-    return ST.attach_all_columns(reach, t.read("study_basis")).withColumn(
+    return ST.title_reach_all_columns(t.read("print_reach"), t.read("study_basis")).withColumn(
         "_n", ST.weight_copies(quoted(ST.WEIGHT + "_x"))
     )
 
