@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,10 @@ REPORT_DATE = dt.date(2026, 6, 30)
 def reference_sql(name: str) -> str:
     """SQL (DuckDB dialect) that states what the job ``name`` returns, kept beside the job as ``sql/<name>.sql``.
 
-    The tables are expected as views under their own names.
+    The tables are expected as views under their own names. A name in double braces stands for that job's SQL.
     """
-    return resources.files("leserkreis.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files("leserkreis.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: reference_sql(other[1]), text)
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, columns: list[str] | None = None) -> DataFrame:

@@ -31,15 +31,14 @@ def master_record_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys delivered in several person rows, and how many of those rows are exact copies."""
+    """Keys delivered in several person rows, and how many of those rows are exact copies.
+
+    Only rows of repeated keys are compared as a whole.
+    """
     person = Tables(spark, data_dir).person()
-    whole = person.groupBy(*person.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        whole.groupBy(*C.KEY)
-        .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("_distinct"))
-        .where(F.col("rows") > 1)
-        .select(*C.KEY, F.col("rows").cast("long").alias("rows"), (F.col("rows") - F.col("_distinct")).cast("long").alias("identical_copies"))
-    )
+    repeated = person.groupBy(*C.KEY).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").toDF("_uid", "_org", "rows")
+    whole = person.join(repeated, F.col("uid").eqNullSafe(F.col("_uid")) & F.col("org_name").eqNullSafe(F.col("_org"))).drop("_uid", "_org")
+    return whole.distinct().groupBy(*C.KEY, "rows").agg((F.col("rows") - F.count(F.lit(1))).alias("identical_copies"))
 
 
 def _addresses(t: Tables) -> DataFrame:

@@ -1,188 +1,8 @@
 -- Each final profile row with the study modes of its title group, gender, age class and 3-digit district.
 WITH cp AS (
-WITH rows AS (
-    SELECT * FROM person WHERE uid = master_uid AND org_name NOT IN ('service_desk', 'post_partner')
-), c AS (
-    SELECT uid, org_name, s.start_dtz, s.end_dtz, s.medium, s.title, s.role,
-           CASE s.medium WHEN 'print' THEN '1' WHEN 'ep' THEN '2' WHEN 'pc' THEN '3' ELSE '9' END AS code
-    FROM (SELECT uid, org_name, unnest(sub) AS s FROM rows)
-), l AS (
-    SELECT uid, org_name, max(end_dtz) AS max_end_dtz FROM c GROUP BY uid, org_name HAVING max(end_dtz) IS NOT NULL
-), b AS (
-    SELECT c.uid, c.org_name, l.max_end_dtz, min(c.code) AS best
-    FROM c JOIN l ON c.uid = l.uid AND c.org_name = l.org_name AND c.end_dtz = l.max_end_dtz
-    GROUP BY c.uid, c.org_name, l.max_end_dtz
-), since AS (
-    SELECT c.uid, c.org_name,
-           min(c.start_dtz) FILTER (WHERE c.medium = CASE b.best WHEN '1' THEN 'print' WHEN '2' THEN 'ep' WHEN '3' THEN 'pc' END) AS med,
-           min(c.start_dtz) AS ever
-    FROM c JOIN b ON c.uid = b.uid AND c.org_name = b.org_name
-    GROUP BY c.uid, c.org_name
-), core AS (
-    SELECT c.uid, c.org_name, c.medium, max(c.title) AS Titel, max(c.role) AS Role, b.max_end_dtz
-    FROM c JOIN b ON c.uid = b.uid AND c.org_name = b.org_name AND c.end_dtz = b.max_end_dtz AND c.code = b.best
-    GROUP BY c.uid, c.org_name, c.medium, b.max_end_dtz
-), addr AS (
-    SELECT DISTINCT uid, org_name,
-           postal_address.recipient.salutation AS Anrede_GP, postal_address.recipient.first_name AS Vorname,
-           postal_address.recipient.last_name AS Name, postal_address.residential_unit.street AS Strasse,
-           postal_address.residential_unit.house_number AS Hausnummer, postal_address.residential_unit.postcode AS PLZ,
-           postal_address.residential_unit.town AS Stadt, postal_address.residential_unit.country AS Land
-    FROM rows
-    WHERE postal_address.residential_unit.id IS NOT NULL AND postal_address.recipient.company IS NULL
-), basic AS (
-SELECT CAST(core.uid AS VARCHAR) AS UID, core.org_name AS Org_Name, core.Titel, core.medium AS Medium, core.Role,
-       CASE WHEN CAST(core.max_end_dtz AT TIME ZONE 'UTC' AS DATE) > DATE '2026-06-30' THEN 'aktiv' ELSE 'inaktiv' END AS Status,
-       a.Anrede_GP, a.Vorname, a.Name, a.Strasse, a.Hausnummer, a.PLZ, a.Stadt, a.Land,
-       since.med AS Kundin_Seit_Medium, since.ever AS Kundin_Seit_Erstabo,
-       tr.NameTageszeitung, tr.NameTageszeitungStudie
-FROM core
-LEFT JOIN addr a ON core.uid = a.uid AND core.org_name = a.org_name
-LEFT JOIN since ON core.uid = since.uid AND core.org_name = since.org_name
-LEFT JOIN title_regions tr ON tr.Titel = core.Titel
-WHERE core.Titel NOT IN ('kind', 'rs')
-), names AS (
-    SELECT lower(regexp_replace(b.Vorname, '^\s+|\s+$', '', 'g')) AS n, CAST(2026 - b.Geburtsjahr AS INTEGER) AS Alter, g.Geschlecht AS Gender
-    FROM name_birth_years b
-    JOIN name_genders g
-      ON lower(regexp_replace(b.Vorname, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(g.Vorname, '^\s+|\s+$', '', 'g'))
-    WHERE g.Geschlecht IN ('weiblich', 'männlich')
-)
-SELECT basic.*, names.Gender, names.Alter, pr.KGS, pr.KGS5, pr.KGS3,
-       CASE WHEN names.Alter < 30 THEN 'Unter 30' WHEN names.Alter < 40 THEN '30-40' WHEN names.Alter < 50 THEN '40-50'
-            WHEN names.Alter < 60 THEN '50-60' WHEN names.Alter < 70 THEN '60-70' WHEN names.Alter < 80 THEN '70-80'
-            WHEN names.Alter >= 80 THEN 'Über 80' END AS Altersklasse_Studie
-FROM basic
-LEFT JOIN names ON names.n = lower(regexp_replace(basic.Vorname, '^\s+|\s+$', '', 'g'))
-LEFT JOIN postcode_regions pr ON pr.PLZ = basic.PLZ
+{{customer_profile}}
 ), m AS (
-WITH fin AS (
-WITH reach AS (
-WITH long AS (
-    SELECT * FROM (SELECT X_lfd_ID, X_PGEW100, U_GG_FastCoverage,
-               COLUMNS('^pWTK_.*(NORDSTERN_Medien|Hafen_Abendpost|Hauptstadt_Morgenblatt)')
-        FROM print_reach) UNPIVOT INCLUDE NULLS (Wert FOR col IN (COLUMNS('^pWTK_')))
-), n AS (
-    SELECT col, count(DISTINCT X_lfd_ID) FILTER (WHERE Wert >= 83) AS n83 FROM long GROUP BY col
-), kept AS (
-    SELECT long.* FROM long JOIN n USING (col) WHERE Wert >= 83 OR (n83 BETWEEN 1 AND 99 AND Wert >= 42)
-), j AS (
-    SELECT k.*, b.X_HHGEW100, b.S_GKZ_5, b.S_Geschlecht, b.S_Alter, b.C_Ortsgr_BIK,
-           CASE WHEN length(CAST(b.S_GKZ_5 AS VARCHAR)) = 4 THEN '0' || CAST(b.S_GKZ_5 AS VARCHAR) ELSE CAST(b.S_GKZ_5 AS VARCHAR) END AS k5
-    FROM kept k LEFT JOIN study_basis b ON b.X_lfd_ID = k.X_lfd_ID
-)
-SELECT X_lfd_ID, X_PGEW100, U_GG_FastCoverage,
-       replace(replace(replace(replace(replace(col, 'pWTK_', ''), '_GA', ''), '_11TA0850_GA_inkl_IKZ', ''), '_Ztg_BZ_Region', ''), '_01TA2000_GA', '') AS Tageszeitung,
-       Wert, X_HHGEW100, S_GKZ_5, S_Geschlecht, S_Alter, C_Ortsgr_BIK, k5 AS KGS_5, substr(k5, 1, 3) AS KGS_3,
-       CASE WHEN S_Alter < 0 THEN NULL WHEN S_Alter < 30 THEN 'Unter 30' WHEN S_Alter < 40 THEN '30-40'
-            WHEN S_Alter < 50 THEN '40-50' WHEN S_Alter < 60 THEN '50-60' WHEN S_Alter < 70 THEN '60-70'
-            WHEN S_Alter < 80 THEN '70-80' WHEN S_Alter >= 80 THEN 'Über 80' END AS Altersklasse,
-       CASE S_Geschlecht WHEN 1 THEN 'männlich' WHEN 2 THEN 'weiblich' ELSE 'unbekannt' END AS Geschlecht
-FROM j
-), rep AS (
-    SELECT * EXCLUDE (copy) FROM (SELECT *, unnest(range(CAST(trunc(X_PGEW100) AS BIGINT))) AS copy FROM reach WHERE X_PGEW100 >= 0)
-)
-SELECT r.X_lfd_ID AS X_lfd_ID,
-       r.X_PGEW100 AS X_PGEW100,
-       r.U_GG_FastCoverage AS U_GG_FastCoverage,
-       coalesce(r.Tageszeitung, 'nan') AS Tageszeitung,
-       r.Wert AS Wert,
-       r.X_HHGEW100 AS X_HHGEW100,
-       r.S_GKZ_5 AS S_GKZ_5,
-       r.S_Geschlecht AS S_Geschlecht,
-       r.S_Alter AS S_Alter,
-       r.C_Ortsgr_BIK AS C_Ortsgr_BIK,
-       coalesce(r.KGS_5, 'nan') AS KGS_5,
-       coalesce(r.KGS_3, 'nan') AS KGS_3,
-       r.Altersklasse AS Altersklasse,
-       coalesce(r.Geschlecht, 'nan') AS Geschlecht,
-       b.U_GG_Panel AS U_GG_Panel,
-       coalesce(b.S_Bundesland, 'nan') AS S_Bundesland,
-       coalesce(b.M_Mediatyp, 'nan') AS M_Mediatyp,
-       b.C_v001 AS C_v001,
-       b.C_v002 AS C_v002
-FROM rep r LEFT JOIN study_basis b ON b.X_lfd_ID = r.X_lfd_ID
-), f AS (
-    SELECT * REPLACE (replace(replace(Tageszeitung, '_11TA0850_inkl_IKZ', ''), '_01TA2000', '') AS Tageszeitung)
-    FROM fin WHERE Altersklasse IS NOT NULL
-), g AS (SELECT DISTINCT Tageszeitung, Geschlecht, Altersklasse, KGS_3 FROM f),
-m_X_lfd_ID AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(X_lfd_ID ORDER BY n DESC, X_lfd_ID ASC) AS X_lfd_ID
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, X_lfd_ID, count(*) AS n FROM f WHERE X_lfd_ID IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_X_PGEW100 AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(X_PGEW100 ORDER BY n DESC, X_PGEW100 ASC) AS X_PGEW100
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, X_PGEW100, count(*) AS n FROM f WHERE X_PGEW100 IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_U_GG_FastCoverage AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(U_GG_FastCoverage ORDER BY n DESC, U_GG_FastCoverage ASC) AS U_GG_FastCoverage
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, U_GG_FastCoverage, count(*) AS n FROM f WHERE U_GG_FastCoverage IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_Wert AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(Wert ORDER BY n DESC, Wert ASC) AS Wert
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, Wert, count(*) AS n FROM f WHERE Wert IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_X_HHGEW100 AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(X_HHGEW100 ORDER BY n DESC, X_HHGEW100 ASC) AS X_HHGEW100
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, X_HHGEW100, count(*) AS n FROM f WHERE X_HHGEW100 IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_S_GKZ_5 AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(S_GKZ_5 ORDER BY n DESC, S_GKZ_5 ASC) AS S_GKZ_5
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, S_GKZ_5, count(*) AS n FROM f WHERE S_GKZ_5 IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_S_Geschlecht AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(S_Geschlecht ORDER BY n DESC, S_Geschlecht ASC) AS S_Geschlecht
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, S_Geschlecht, count(*) AS n FROM f WHERE S_Geschlecht IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_S_Alter AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(S_Alter ORDER BY n DESC, S_Alter ASC) AS S_Alter
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, S_Alter, count(*) AS n FROM f WHERE S_Alter IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_C_Ortsgr_BIK AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(C_Ortsgr_BIK ORDER BY n DESC, C_Ortsgr_BIK ASC) AS C_Ortsgr_BIK
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, C_Ortsgr_BIK, count(*) AS n FROM f WHERE C_Ortsgr_BIK IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_KGS_5 AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(KGS_5 ORDER BY n DESC, KGS_5 ASC) AS KGS_5
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, KGS_5, count(*) AS n FROM f WHERE KGS_5 IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_U_GG_Panel AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(U_GG_Panel ORDER BY n DESC, U_GG_Panel ASC) AS U_GG_Panel
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, U_GG_Panel, count(*) AS n FROM f WHERE U_GG_Panel IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_S_Bundesland AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(S_Bundesland ORDER BY n DESC, S_Bundesland ASC) AS S_Bundesland
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, S_Bundesland, count(*) AS n FROM f WHERE S_Bundesland IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_M_Mediatyp AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(M_Mediatyp ORDER BY n DESC, M_Mediatyp ASC) AS M_Mediatyp
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, M_Mediatyp, count(*) AS n FROM f WHERE M_Mediatyp IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_C_v001 AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(C_v001 ORDER BY n DESC, C_v001 ASC) AS C_v001
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, C_v001, count(*) AS n FROM f WHERE C_v001 IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-),
-m_C_v002 AS (
-    SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, first(C_v002 ORDER BY n DESC, C_v002 ASC) AS C_v002
-    FROM (SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, C_v002, count(*) AS n FROM f WHERE C_v002 IS NOT NULL GROUP BY ALL) GROUP BY Tageszeitung, Geschlecht, Altersklasse, KGS_3
-)
-SELECT Tageszeitung, Geschlecht, Altersklasse, KGS_3, X_lfd_ID, X_PGEW100, U_GG_FastCoverage, Wert, X_HHGEW100, S_GKZ_5, S_Geschlecht, S_Alter, C_Ortsgr_BIK, KGS_5, U_GG_Panel, S_Bundesland, M_Mediatyp, C_v001, C_v002
-FROM g
-LEFT JOIN m_X_lfd_ID USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_X_PGEW100 USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_U_GG_FastCoverage USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_Wert USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_X_HHGEW100 USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_S_GKZ_5 USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_S_Geschlecht USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_S_Alter USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_C_Ortsgr_BIK USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_KGS_5 USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_U_GG_Panel USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_S_Bundesland USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_M_Mediatyp USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_C_v001 USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
-LEFT JOIN m_C_v002 USING (Tageszeitung, Geschlecht, Altersklasse, KGS_3)
+{{title_modes_kgs3}}
 )
 SELECT cp.UID, cp.Org_Name, cp.Titel, cp.NameTageszeitungStudie, cp.Gender, cp.Altersklasse_Studie, cp.KGS3,
        m.Wert AS mode_Wert, m.C_Ortsgr_BIK AS mode_C_Ortsgr_BIK, m.S_Bundesland AS mode_S_Bundesland

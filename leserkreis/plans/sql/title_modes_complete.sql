@@ -1,50 +1,6 @@
 -- Modes of weight, reading value, age and town size over every title x gender x age class x district.
 WITH fin AS (
-WITH reach AS (
-WITH long AS (
-    SELECT * FROM (SELECT X_lfd_ID, X_PGEW100, U_GG_FastCoverage,
-               COLUMNS('^pWTK_.*(NORDSTERN_Medien|Hafen_Abendpost|Hauptstadt_Morgenblatt)')
-        FROM print_reach) UNPIVOT INCLUDE NULLS (Wert FOR col IN (COLUMNS('^pWTK_')))
-), n AS (
-    SELECT col, count(DISTINCT X_lfd_ID) FILTER (WHERE Wert >= 83) AS n83 FROM long GROUP BY col
-), kept AS (
-    SELECT long.* FROM long JOIN n USING (col) WHERE Wert >= 83 OR (n83 BETWEEN 1 AND 99 AND Wert >= 42)
-), j AS (
-    SELECT k.*, b.X_HHGEW100, b.S_GKZ_5, b.S_Geschlecht, b.S_Alter, b.C_Ortsgr_BIK,
-           CASE WHEN length(CAST(b.S_GKZ_5 AS VARCHAR)) = 4 THEN '0' || CAST(b.S_GKZ_5 AS VARCHAR) ELSE CAST(b.S_GKZ_5 AS VARCHAR) END AS k5
-    FROM kept k LEFT JOIN study_basis b ON b.X_lfd_ID = k.X_lfd_ID
-)
-SELECT X_lfd_ID, X_PGEW100, U_GG_FastCoverage,
-       replace(replace(replace(replace(replace(col, 'pWTK_', ''), '_GA', ''), '_11TA0850_GA_inkl_IKZ', ''), '_Ztg_BZ_Region', ''), '_01TA2000_GA', '') AS Tageszeitung,
-       Wert, X_HHGEW100, S_GKZ_5, S_Geschlecht, S_Alter, C_Ortsgr_BIK, k5 AS KGS_5, substr(k5, 1, 3) AS KGS_3,
-       CASE WHEN S_Alter < 0 THEN NULL WHEN S_Alter < 30 THEN 'Unter 30' WHEN S_Alter < 40 THEN '30-40'
-            WHEN S_Alter < 50 THEN '40-50' WHEN S_Alter < 60 THEN '50-60' WHEN S_Alter < 70 THEN '60-70'
-            WHEN S_Alter < 80 THEN '70-80' WHEN S_Alter >= 80 THEN 'Über 80' END AS Altersklasse,
-       CASE S_Geschlecht WHEN 1 THEN 'männlich' WHEN 2 THEN 'weiblich' ELSE 'unbekannt' END AS Geschlecht
-FROM j
-), rep AS (
-    SELECT * EXCLUDE (copy) FROM (SELECT *, unnest(range(CAST(trunc(X_PGEW100) AS BIGINT))) AS copy FROM reach WHERE X_PGEW100 >= 0)
-)
-SELECT r.X_lfd_ID AS X_lfd_ID,
-       r.X_PGEW100 AS X_PGEW100,
-       r.U_GG_FastCoverage AS U_GG_FastCoverage,
-       coalesce(r.Tageszeitung, 'nan') AS Tageszeitung,
-       r.Wert AS Wert,
-       r.X_HHGEW100 AS X_HHGEW100,
-       r.S_GKZ_5 AS S_GKZ_5,
-       r.S_Geschlecht AS S_Geschlecht,
-       r.S_Alter AS S_Alter,
-       r.C_Ortsgr_BIK AS C_Ortsgr_BIK,
-       coalesce(r.KGS_5, 'nan') AS KGS_5,
-       coalesce(r.KGS_3, 'nan') AS KGS_3,
-       r.Altersklasse AS Altersklasse,
-       coalesce(r.Geschlecht, 'nan') AS Geschlecht,
-       b.U_GG_Panel AS U_GG_Panel,
-       coalesce(b.S_Bundesland, 'nan') AS S_Bundesland,
-       coalesce(b.M_Mediatyp, 'nan') AS M_Mediatyp,
-       b.C_v001 AS C_v001,
-       b.C_v002 AS C_v002
-FROM rep r LEFT JOIN study_basis b ON b.X_lfd_ID = r.X_lfd_ID
+{{title_reach_final}}
 ), f AS (
     SELECT * REPLACE (replace(replace(Tageszeitung, '_11TA0850_inkl_IKZ', ''), '_01TA2000', '') AS Tageszeitung)
     FROM fin WHERE Altersklasse IS NOT NULL

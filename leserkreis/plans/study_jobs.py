@@ -5,10 +5,10 @@ per-group mode tables, plus reach and overlap figures and the comparison with cu
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leserkreis.functions.codes import AGE_CLASS_LABELS, GENDER_UNKNOWN, strip_literals
 from leserkreis.functions.names import (
@@ -21,9 +21,11 @@ from leserkreis.functions.names import (
     strip_name,
 )
 from leserkreis.operators import modes as M
+from leserkreis.operators import profile as P
 from leserkreis.operators import study as ST
 from leserkreis.plans.common import REPORT_DATE, write_and_read
-from leserkreis.sources.tables import Tables
+from leserkreis.sources.staging import Staging
+from leserkreis.sources.tables import Tables, read_delimited
 
 # Variables of the final study table, in order.
 FINAL_VARIABLES = (
@@ -44,6 +46,11 @@ def _reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.title_reach(t.read("print_reach"), t.read("study_basis"))
 
 
+def import_study_export(spark: SparkSession, file: str, table: str, out_dir: str | None = None, schema: StructType | None = None) -> DataFrame:
+    """Write a study institute's delimited export as a table (see `read_delimited` for `schema`)."""
+    return write_and_read(spark, read_delimited(spark, file, schema), table, out_dir)
+
+
 def title_sample_83(spark: SparkSession, data_dir: str) -> DataFrame:
     """All group titles, long, of respondents reading a group title at level 83."""
     return ST.title_sample(Tables(spark, data_dir).read("print_reach"), 83)
@@ -303,35 +310,32 @@ def weighted_reach_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents and weight reading both titles at level 83, for every pair of group titles.
 
-    The pairs come from the schema; one pass over the wide table evaluates all of them.
+    Only pairs that a respondent reads are formed, so the work follows the titles read, not all pairs of the schema.
     """
     pr = Tables(spark, data_dir).read("print_reach")
-    cols = sorted(ST.title_columns(pr), key=lambda c: strip_name(c, (ST.TITLE_PREFIX,)))
-    w = F.col(ST.WEIGHT)
-    aggs, pairs = [], []
-    for i, (a, b) in enumerate(itertools.combinations(cols, 2)):
-        both = (quoted(a) >= ST.HIGH_LEVEL) & (quoted(b) >= ST.HIGH_LEVEL)
-        aggs += [F.count(F.when(both, 1)).alias(f"n{i}"), F.sum(F.when(both, w)).alias(f"w{i}")]
-        pairs.append((strip_name(a, (ST.TITLE_PREFIX,)), strip_name(b, (ST.TITLE_PREFIX,))))
-    one = pr.agg(*aggs)
-    structs = [
-        F.struct(F.lit(a).alias("title_a"), F.lit(b).alias("title_b"), F.col(f"n{i}").cast("long").alias("both_readers"),
-                 F.coalesce(F.col(f"w{i}"), F.lit(0.0)).alias("weighted_both"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*").where(F.col("both_readers") >= 1)
+    names = {strip_name(c, (ST.TITLE_PREFIX,)): quoted(c) for c in ST.title_columns(pr)}
+    read = F.array_compact(F.array(*[F.when(names[n] >= ST.HIGH_LEVEL, F.lit(n)) for n in sorted(names)]))
+    first = pr.select(F.col(ST.WEIGHT).alias("w"), read.alias("titles")).select("w", "titles", F.posexplode("titles").alias("at", "title_a"))
+    pairs = first.select("w", "title_a", F.explode(F.expr("slice(titles, at + 2, size(titles))")).alias("title_b"))
+    return pairs.groupBy("title_a", "title_b").agg(
+        F.count(F.lit(1)).alias("both_readers"), F.coalesce(F.sum("w"), F.lit(0.0)).alias("weighted_both")
+    )
 
 
 def profile_study_join(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Each customer profile row with the study modes of its title group, gender, age class and district."""
+    """Each customer profile row with the study modes of its title group, gender, age class and district.
+
+    The modes are written first. Their size is known then, so that Spark sends them to the profile rows, of which a few
+    groups hold most, instead of sorting both sides by group.
+    """
     from leserkreis.plans.profile_jobs import full_profile
 
     profile = full_profile(spark, data_dir, as_of)
-    modes = _modes_at(spark, data_dir, "KGS_3").select(
+    modes = Staging(spark, "study-modes").keep(_modes_at(spark, data_dir, "KGS_3").select(
         F.col("Tageszeitung").alias("_t"), F.col("Geschlecht").alias("_g"), F.col("Altersklasse").alias("_a"),
         F.col("KGS_3").alias("_k"), F.col("Wert").alias("mode_Wert"), F.col("C_Ortsgr_BIK").alias("mode_C_Ortsgr_BIK"),
         F.col("S_Bundesland").alias("mode_S_Bundesland"),
-    )
+    ))
     cond = (
         (F.col("NameTageszeitungStudie") == F.col("_t")) & (F.col("Gender") == F.col("_g"))
         & (F.col("Altersklasse_Studie") == F.col("_a")) & (F.col("KGS3") == F.col("_k"))
@@ -342,31 +346,76 @@ def profile_study_join(spark: SparkSession, data_dir: str, as_of: dt.date = REPO
     )
 
 
-def customer_penetration_by_region(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Active customers against weighted study readers per title group and district."""
-    from leserkreis.plans.profile_jobs import full_profile
-
-    profile = full_profile(spark, data_dir, as_of)
-    customers = (
-        profile.where(F.col("NameTageszeitungStudie").isNotNull() & F.col("KGS3").isNotNull())
-        .groupBy("NameTageszeitungStudie", "KGS3")
-        .agg(F.count_distinct(F.when(F.col("Status") == "aktiv", F.col("UID"))).alias("active_customers"))
-    )
-    readers = (
+def _group_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reader of a title group once, with district, gender, age class and person weight, named as in profiles."""
+    return (
         _reach(spark, data_dir)
         .select(
             strip_literals(F.col("Tageszeitung"), ST.TITLE_GROUP_LITERALS).alias("NameTageszeitungStudie"),
-            F.col("KGS_3").alias("KGS3"),
             ST.ID,
             ST.WEIGHT,
+            F.col("KGS_3").alias("KGS3"),
+            F.col("Geschlecht").alias("Gender"),
+            F.col("Altersklasse").alias("Altersklasse_Studie"),
         )
-        .dropDuplicates(["NameTageszeitungStudie", "KGS3", ST.ID])
-        .groupBy("NameTageszeitungStudie", "KGS3")
-        .agg(F.sum(ST.WEIGHT).alias("weighted_readers"))
+        .dropDuplicates(["NameTageszeitungStudie", ST.ID])
+    )
+
+
+def customer_penetration_by_region(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Active customers against weighted study readers per title group and district."""
+    t = Tables(spark, data_dir)
+    profile = P.attach_region(P.basic_profile(t.person(), t.read("title_regions"), as_of), t.read("postcode_regions"))
+    group = ["NameTageszeitungStudie", "KGS3"]
+    customers = profile.dropna(subset=group).groupBy(*group).agg(
+        F.count_distinct(F.when(F.col("Status") == "aktiv", F.col("UID"))).alias("active_customers")
+    )
+    readers = _group_readers(spark, data_dir).groupBy(*group).agg(F.sum(ST.WEIGHT).alias("weighted_readers"))
+    return customers.join(readers, group, "left").select(
+        *group, "active_customers", F.coalesce(F.col("weighted_readers"), F.lit(0.0)).alias("weighted_readers")
+    )
+
+
+def reader_profile_overlap(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Share of active customers that the study counts as readers of their title group, per title group and district.
+
+    Customers take the weighted share of readers among respondents of the same district, gender and age class.
+    penetration_index sets the mean of these shares against the share among all respondents of the district (100: as
+    many readers as everywhere). Its bounds are a 95 % Wilson interval for the respondents that the shares rest on.
+    """
+    t = Tables(spark, data_dir)
+    title, cell = "NameTageszeitungStudie", ["KGS3", "Gender", "Altersklasse_Studie"]
+    active = P.full_profile(
+        t.person(), t.read("title_regions"), t.read("name_birth_years"), t.read("name_genders"), t.read("postcode_regions"), as_of
+    ).where(F.col("Status") == "aktiv")
+    profiles = active.select("UID", "Org_Name", title, *cell).dropna().distinct().groupBy(title, *cell).agg(F.count(F.lit(1)).alias("c"))
+    weight = F.col(ST.WEIGHT)
+    people = (
+        ST.respondent_demographics(t.read("study_basis"))
+        .select(ST.ID, F.col("KGS_3").alias("KGS3"), F.col("Geschlecht").alias("Gender"), F.col("Altersklasse").alias("Altersklasse_Studie"))
+        .join(t.read("print_reach").select(ST.ID, ST.WEIGHT).where(weight > 0), ST.ID)
+    )
+    cells = people.groupBy(*cell).agg(F.sum(weight).alias("w"), F.sum(weight * weight).alias("w2"))
+    readers = _group_readers(spark, data_dir).where(weight > 0).groupBy(title, *cell).agg(F.sum(weight).alias("r"))
+    share = F.coalesce(F.col("r") / F.col("w"), F.when(F.col("w").isNotNull(), 0.0))
+    covered = F.when(F.col("w").isNotNull(), F.col("c"))
+    groups = profiles.join(cells, cell, "left").join(readers, [title, *cell], "left").groupBy(title, "KGS3").agg(
+        F.sum("c").alias("profiles"),
+        F.coalesce(F.sum(covered), F.lit(0)).alias("covered"),
+        (F.sum(covered * share) / F.sum(covered)).alias("p"),
+        (F.sum(covered) * F.sum(covered) / F.sum(covered * covered * F.col("w2") / (F.col("w") * F.col("w")))).alias("n"),
     )
-    return customers.join(readers, ["NameTageszeitungStudie", "KGS3"], "left").select(
-        "NameTageszeitungStudie", "KGS3", "active_customers",
-        F.coalesce(F.col("weighted_readers"), F.lit(0.0)).alias("weighted_readers"),
+    everyone = cells.groupBy("KGS3").agg(F.sum("w").alias("all_w"))
+    usual = readers.groupBy(title, "KGS3").agg(F.sum("r").alias("all_r"))
+    p, n, z = F.col("p"), F.col("n"), 1.96
+    middle = p + z * z / (2 * n)
+    reach = z * F.sqrt(F.greatest(p * (1 - p), F.lit(0.0)) / n + z * z / (4 * n * n))
+    low = F.when(p == 0, 0.0).otherwise((middle - reach) / (1 + z * z / n))
+    high = (middle + reach) / (1 + z * z / n)
+    index = lambda value: F.when(F.col("all_r") > 0, 100 * value * F.col("all_w") / F.col("all_r"))
+    return groups.join(everyone, "KGS3", "left").join(usual, [title, "KGS3"], "left").select(
+        title, "KGS3", "profiles", "covered", p.alias("reader_share"), index(p).alias("penetration_index"),
+        index(low).alias("index_low"), index(high).alias("index_high"),
     )
 
 

@@ -149,6 +149,20 @@ def survey_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("org_name", "days", "responses", share.alias("share_within"))
 
 
+def survey_comment_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the free-text remarks, with the responses that use them and their mean recommendation score.
+
+    A word is a run of letters, combining marks and digits, in lower case. A response counts once per word and remark.
+    """
+    remarks = ["NPS_POS_ZUS", "NPS_NEG_ZUS"]
+    responses = Tables(spark, data_dir).survey().select("response_id", "NPS", *remarks).dropDuplicates(["response_id"])
+    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    used = responses.unpivot(["response_id", "NPS"], remarks, "remark", "text").select(
+        "remark", "NPS", F.explode(F.array_distinct(F.transform(words, F.lower))).alias("word")
+    )
+    return used.groupBy("remark", "word").agg(F.count(F.lit(1)).alias("responses"), F.avg("NPS").alias("mean_nps"))
+
+
 def survey_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per submission day: responses, empty numbers, and responses matching no, one or several customers."""
     t = Tables(spark, data_dir)
