@@ -222,7 +222,8 @@ def repeated_spans(docs: DataFrame, staging: Staging, length: int = LENGTH) -> D
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
     cores = staging.keep(_find_cores(texts, length))
     often = staging.keep(cores.groupBy("core").count().where("count > 1").select("core"))
-    places = cores.join(often, "core").groupBy("doc_id").agg(F.collect_list(F.struct("core", "start")).alias("cores"))
+    # In a fixed order, so that a task that runs again hands on the same places.
+    places = cores.join(often, "core").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("core", "start"))).alias("cores"))
     return _search(_surroundings(texts.join(places, "doc_id"), length), length)
 
 
