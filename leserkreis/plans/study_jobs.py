@@ -73,10 +73,10 @@ def title_reader_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_readers_per_title(spark: SparkSession, data_dir: str, lg_entries: int = 12) -> DataFrame:
+def approx_readers_per_title(spark: SparkSession, data_dir: str, lg_entries: int = 14) -> DataFrame:
     """Distinct respondents per group title at level 83 from theta sketches.
 
-    A sketch with 2**lg_entries entries is exact below that many respondents and within about 2% above,
+    A sketch with 2**lg_entries entries is exact below that many respondents and within about 2% above (three standard errors),
     and sketches of partitions merge, so very large studies need one pass and little memory.
     """
     pr = Tables(spark, data_dir).read("print_reach")
@@ -239,29 +239,23 @@ def title_modes_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_frame_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sanity figures of a study run, one row per metric."""
-    t = Tables(spark, data_dir)
-    pr = t.read("print_reach")
+    """Sanity figures of a study run, one row per metric, from one pass over respondents and one over reach rows."""
+    pr = Tables(spark, data_dir).read("print_reach")
     cols = ST.title_columns(pr)
-    reach = _reach(spark, data_dir)
-    weighted_rows = reach.select(F.sum(F.coalesce(ST.weight_copies(F.col(ST.WEIGHT)), F.lit(0))).cast("long").alias("v"))
-    modes = _mode_input(spark, data_dir)
-
-    def metric(name: str, value_df: DataFrame) -> DataFrame:
-        return value_df.select(F.lit(name).alias("metric"), F.col("v").cast("long").alias("value"))
-
-    parts = [
-        metric("respondents_83", pr.select(F.count(F.when(ST.reads_any(cols, ST.HIGH_LEVEL), 1)).alias("v"))),
-        metric("title_columns", pr.limit(1).select(F.lit(len(cols)).alias("v"))),
-        metric("reach_rows", reach.select(F.count(F.lit(1)).alias("v"))),
-        metric("reach_titles", reach.select(F.count_distinct("Tageszeitung").alias("v"))),
-        metric("weighted_rows", weighted_rows),
-        metric("final_titles", modes.select(F.count_distinct("Tageszeitung").alias("v"))),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    respondents = pr.agg(F.count(F.when(ST.reads_any(cols, ST.HIGH_LEVEL), 1)).alias("respondents_83")).withColumn(
+        "title_columns", F.lit(len(cols)).cast("long")
+    )
+    copies, title = ST.weight_copies(F.col(ST.WEIGHT)), F.col("Tageszeitung")
+    in_modes = (copies >= 1) & F.col("Altersklasse").isNotNull()
+    # Sets of titles are as small as the schema.
+    reach = _reach(spark, data_dir).agg(
+        F.count(F.lit(1)).alias("reach_rows"),
+        F.size(F.collect_set(title)).cast("long").alias("reach_titles"),
+        F.coalesce(F.sum(copies), F.lit(0)).cast("long").alias("weighted_rows"),
+        F.size(F.collect_set(F.when(in_modes, strip_literals(title, ST.TITLE_GROUP_LITERALS)))).cast("long").alias("final_titles"),
+    )
+    long = lambda figures: figures.unpivot([], figures.columns, "metric", "value")
+    return long(respondents).union(long(reach))
 
 
 def study_column_clashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from leserkreis.operators import survey as S
 from leserkreis.plans.common import REPORT_DATE, write_and_read
 from leserkreis.session import table_folder
 from leserkreis.sources.sinks import complete_versions, write_replace
+from leserkreis.sources.staging import Staging
 from leserkreis.sources.tables import Tables
 
 DELTA_TABLE = "survey_delta"
@@ -266,25 +267,17 @@ def has_problem(survey: DataFrame, ignore: str = "") -> F.Column:
 
 
 def invalid_answers(survey: DataFrame) -> DataFrame:
-    """(response_id, problem) for every out-of-range answer of each response (each response_id once)."""
-    responses = survey.dropDuplicates(["response_id"])
-    return (
-        responses.select("response_id", F.explode(problem_labels(responses)).alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    """(response_id, problem) for every out-of-range answer of the responses, each of which occurs once."""
+    return survey.select("response_id", F.explode(problem_labels(survey)).alias("problem")).where(F.col("problem").isNotNull())
 
 
 def survey_invalid_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine responses with out-of-range answers; clean responses are written apart from them."""
-    survey = Tables(spark, data_dir).survey()
-    problems = invalid_answers(survey)
+    responses = Staging(spark, "responses").keep(Tables(spark, data_dir).survey().dropDuplicates(["response_id"]))
     root = table_folder(spark, out_dir)
-    responses = survey.dropDuplicates(["response_id"])
-    quarantined = responses.where(has_problem(responses))
-    clean = responses.where(~has_problem(responses))
-    write_replace(quarantined, f"{root}/survey_quarantine")
-    write_replace(clean, f"{root}/survey_clean")
-    return write_and_read(spark, problems, "survey_problems", out_dir)
+    write_replace(responses.where(has_problem(responses)), f"{root}/survey_quarantine")
+    write_replace(responses.where(~has_problem(responses)), f"{root}/survey_clean")
+    return write_and_read(spark, invalid_answers(responses), "survey_problems", out_dir)
 
 
 # Service ratings whose effect on the recommendation score the key-driver analysis estimates.
