@@ -117,38 +117,50 @@ def _common_slots(docs: DataFrame) -> np.ndarray:
     return np.sort(rows["slot"].to_numpy(np.int64).view(np.uint64))
 
 
-def _profiles(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Size, hash of the whole set, bit sketch and slots of every text.
+def _set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hash of every text's whole set."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
-    Of the texts of a task with the same set, only the first one has slots; the others follow it by their hash.
+
+def _profiles(docs: DataFrame) -> DataFrame:
+    """Size, hash of the whole set and bit sketch of every text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in text_slices(batch.column(1)):
+                hashes, bounds = shingle_sets(data, offsets, SHINGLE_WORDS)
+                sketch, width = _sketches(hashes, bounds)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[low:high], pa.array(np.diff(bounds)), pa.array(_set_keys(hashes, bounds)), pa.ListArray.from_arrays(width, sketch)],
+                    names=["doc_id", "n_shingles", "set_key", "sketch"],
+                )
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key long, sketch array<long>")
+
+
+def _meeting_slots(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """slot and doc_id of the slots by which texts can meet.
+
+    Of the texts of a task with the same set, only the first one has slots; the others follow it by their hash. The
+    slots go straight into the shuffle: shingling the texts once more costs less than to write and read them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for low, high, data, offsets in text_slices(batch.column(1)):
                 hashes, bounds = shingle_sets(data, offsets, SHINGLE_WORDS)
-                sizes = np.diff(bounds)
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
-                keys = mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-                new = np.zeros(high - low, bool)
-                for k, key in enumerate(keys.tolist()):
-                    if sizes[k] and key not in known:
-                        known.add(key)
-                        new[k] = True
+                new = np.diff(bounds) > 0
+                for k, key in enumerate(_set_keys(hashes, bounds).tolist()):
+                    new[k] &= key not in known
+                    known.add(key)
                 text, slot = _first_slots(hashes, bounds, common)
                 slot, text = slot[new[text]], text[new[text]]
-                ends = np.searchsorted(text, np.arange(high - low + 1)).astype(np.int32)
-                sketch, width = _sketches(hashes, bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0)[low:high], pa.array(sizes), pa.array(keys),
-                        pa.ListArray.from_arrays(width, sketch), pa.ListArray.from_arrays(ends, slot.view(np.int64)),
-                    ],
-                    names=["doc_id", "n_shingles", "set_key", "sketch", "slots"],
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(slot.view(np.int64)), pa.array(ids[low + text])], names=["slot", "doc_id"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key long, sketch array<long>, slots array<long>")
+    return docs.mapInArrow(run, "slot long, doc_id long")
 
 
 def _meet(slots: DataFrame) -> DataFrame:
@@ -231,16 +243,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     staging = Staging(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = staging.keep(_profiles(texts, _common_slots(texts)))
-    thin = staging.keep(profiles.drop("slots"))
+    thin = staging.keep(_profiles(texts))
 
     # Texts with equal sets link without a comparison.
     filled = thin.where("n_shingles > 0").select("doc_id", "set_key")
     firsts = staging.keep(filled.groupBy("set_key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
     equal = staging.keep(filled.join(firsts, "set_key").where("doc_id != b").select(F.col("doc_id").alias("a"), "b"))
 
-    met = staging.keep(_meet(profiles.select(F.explode("slots").alias("slot"), "doc_id")))
-    staging.drop(profiles)
+    met = staging.keep(_meet(_meeting_slots(texts, _common_slots(texts))))
     pairs = met.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     pairs = pairs.join(thin.alias("x"), F.col("a") == F.col("x.doc_id")).join(thin.alias("y"), F.col("b") == F.col("y.doc_id"))
     links = staging.keep(_similar(pairs.where(_may_link("x", "y")).select("a", "b"), texts, staging).union(equal))
