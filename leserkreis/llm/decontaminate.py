@@ -92,7 +92,8 @@ def latent_terms(items: DataFrame, weights: np.ndarray, rank: int = RANK, rounds
         if len(rows):
             np.add.at(product, rows["term"].to_numpy(int), np.stack(rows["part"]))
         basis = np.linalg.qr(product)[0].astype(np.float32) if product.any() else product
-        return np.where(product.any(axis=1, keepdims=True), basis, np.float32(0))
+        basis[~product.any(axis=1)] = 0
+    return basis
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:

@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from leserkreis.llm import decontaminate, exact_dedup, language, license_scan, mixing, ngram_join, quality, suffix_dedup
@@ -177,6 +178,19 @@ def test_benchmark_items_are_found_word_for_word_and_reworded(spark):
     assert decontaminate.find_leaks(docs.limit(0), bench).count() == 0 and decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_more_rounds_find_better_directions(spark):
+    vocabulary = invented_words(60, 300)
+    rows = [(k, " ".join(random.Random(k).choices(vocabulary, k=40))) for k in range(120)]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    vectors = np.zeros((len(rows), decontaminate.TERMS))
+    for row, (_, text) in zip(vectors, rows):
+        words, _ = decontaminate._words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+        np.add.at(row, (words % np.uint64(decontaminate.TERMS)).astype(int), 1)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    kept = [np.square(vectors @ decontaminate.latent_terms(items, np.ones(decontaminate.TERMS, np.float32), 8, n)).sum() for n in (0, 2)]
+    assert kept[1] > 1.05 * kept[0]
+
+
 def test_common_subsequence_agrees_with_the_table():
     rng = random.Random(4)
     for _ in range(50):
