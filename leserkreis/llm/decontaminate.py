@@ -1,15 +1,17 @@
 """Find texts that contain benchmark items, word for word or paraphrased, by latent semantic retrieval.
 
 Texts are cut into overlapping passages. Passages and items are TF-IDF vectors over hashed words. A randomised
-singular value decomposition of the items' vectors, computed over their partitions, gives a small space in which
-every passage is compared with every item; words that no item uses add to a passage's length only. A passage that
+singular value decomposition of each block of items gives a small space in which every passage is compared with
+the items of the block; words that none of them uses add to a passage's length only. A passage that
 is close to an item is then read: the longest common subsequence of their words has to cover most of the item, and
 the item's end, where its answer stands, has to be there as well.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,8 @@ from leserkreis.llm.textbatch import LOWER, SubstringHashes, text_slices, word_s
 TERMS = 1 << 16
 #: Words from the start of one passage half to the next; a passage has two halves.
 HALF = 24
-#: Dimensions of the latent space and extra ones for the random projection.
-RANK, EXTRA = 128, 16
+#: Most items that share a latent space; it has a dimension for each, so that no item is cut short in it.
+BLOCK = 100
 #: Least cosine of a candidate; least part of an item's words in the common subsequence, and of its last words.
 COSINE, COVER, ANSWER, ANSWER_WORDS = 0.3, 0.6, 0.5, 8
 #: Terms that make up more than this share of all words are stop words.
@@ -65,37 +67,61 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.where(surely > STOP_SHARE * counts.sum(), np.float32(0), weights)
 
 
-def latent_terms(items: DataFrame, weights: np.ndarray, rank: int = RANK, rounds: int = 2) -> np.ndarray:
-    """Main directions of the items' TF-IDF vectors in the space of terms, by randomised subspace iteration.
+def latent_terms(rows: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
+    """Main directions of the rows of a matrix, by randomised subspace iteration.
 
-    Each round multiplies a random block with the items' matrix and its transpose. Every task does so for its
-    rows and returns the terms they touch; only the products, terms by rank, meet on the driver.
+    Each round multiplies a random block with the matrix and its transpose. With as many directions as rows,
+    the rows lie in their space.
     """
-    basis = np.random.default_rng(7).standard_normal((TERMS, rank + EXTRA)).astype(np.float32)
+    basis = np.random.default_rng(7).standard_normal((rows.shape[1], rank))
     for _ in range(rounds + 1):
-
-        def run(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            product = np.zeros(basis.shape, np.float32)
-            for batch in batches:
-                for _, _, data, offsets in text_slices(batch.column(0)):
-                    words, bounds = _words(data, offsets)
-                    for low, high in zip(bounds[:-1], bounds[1:]):
-                        terms, n = np.unique(words[low:high] % np.uint64(TERMS), return_counts=True)
-                        row = n * weights[terms]
-                        row = row / max(np.sqrt((row * row).sum()), 1e-9)
-                        product[terms] += np.outer(row, row @ basis[terms])
-            seen = np.flatnonzero(product.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(list(product[seen]), pa.list_(pa.float32()))], names=["term", "part"])
-
-        rows = items.select("text").mapInArrow(run, "term long, part array<float>").toPandas()
-        product = np.zeros(basis.shape, np.float32)
-        if len(rows):
-            np.add.at(product, rows["term"].to_numpy(int), np.stack(rows["part"]))
-        basis = np.linalg.qr(product)[0].astype(np.float32) if product.any() else product
-        basis[~product.any(axis=1)] = 0
+        basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
     return basis
 
 
+@dataclass
+class ItemBlock:
+    """Some benchmark items with their words, and the latent space that they span."""
+
+    ids: list[int]
+    queries: list[list[int]]
+    place: np.ndarray  # row of every term in the table, -1 for terms that no item has
+    table: np.ndarray
+    vectors: np.ndarray
+
+    @staticmethod
+    def of(ids: list[int], queries: list[np.ndarray], weights: np.ndarray) -> ItemBlock:
+        used, column = np.unique(np.concatenate(queries) % np.uint64(TERMS), return_inverse=True)
+        rows = np.zeros((len(ids), len(used)))
+        np.add.at(rows, (np.repeat(np.arange(len(ids)), [len(q) for q in queries]), column), weights[used][column])
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        basis = latent_terms(rows, len(ids))
+        place = np.full(TERMS, -1, np.int32)
+        place[used] = np.arange(len(used))
+        table = (basis * weights[used, None]).astype(np.float32)
+        return ItemBlock(ids, [q.tolist() for q in queries], place, table, (rows @ basis).astype(np.float32))
+
+
+def item_blocks(benchmark: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The items that have words, in pickled blocks of at most BLOCK, each decomposed where its items are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, queries = [], []
+            for low, high, data, offsets in text_slices(batch.column(1)):
+                words, bounds = _words(data, offsets)
+                for item, begin, end in zip(batch.column(0)[low:high].to_pylist(), bounds[:-1], bounds[1:]):
+                    if begin < end:
+                        ids.append(item)
+                        queries.append(words[begin:end])
+            for k in range(0, len(ids), BLOCK):
+                block = ItemBlock.of(ids[k : k + BLOCK], queries[k : k + BLOCK], weights)
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block)], pa.binary())], names=["block"])
+
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
+    return items.repartition(-(-items.count() // BLOCK) or 1).mapInArrow(run, "block binary")
+
+
 def common_subsequence(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence, a whole column of the table per step in one integer's bits."""
     where: dict[int, int] = {}
@@ -115,38 +141,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (item_id, text) is the set of queries and is read by the driver. Items and texts without words match
     nothing; equal items are all reported. Only doc_id and text of `docs` are read.
     """
-    found = [(i, t) for i, t in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").collect()]
-    ids = np.array([i for i, _ in found], np.int64)
-    texts = pa.array([t for _, t in found], pa.string())
     weights = inverse_frequencies(docs)
-    basis = latent_terms(benchmark.where("text is not null"), weights)
-    queries: list[list[int]] = []
-    vectors = np.zeros((len(ids), basis.shape[1]), np.float32)
-    for low, _, data, offsets in text_slices(texts):
-        words, bounds = _words(data, offsets)
-        for k, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
-            terms, n = np.unique(words[begin:end] % np.uint64(TERMS), return_counts=True)
-            row = n * weights[terms]
-            vectors[low + k] = row @ basis[terms] / max(np.sqrt((row * row).sum()), 1e-9)
-            queries.append(words[begin:end].tolist())
-    used = np.flatnonzero(basis.any(axis=1))
-    place = np.full(TERMS, -1, np.int32)
-    place[used] = np.arange(len(used))
-    table = basis[used] * weights[used, None]
+    blocks = [pickle.loads(row.block) for row in item_blocks(benchmark, weights).collect()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, best = batch.column(0).to_pylist(), {}
             for low, _, data, offsets in text_slices(batch.column(1)):
                 words, bounds = _words(data, offsets)
-                for k, item, cosine, begin, end in _candidates(words, bounds, weights, place, table, vectors):
-                    query = queries[item]
+                for k, item, query, cosine, begin, end in _candidates(words, bounds, weights, blocks):
                     around = max(0, len(query) - HALF)  # an item longer than a passage reaches beyond it
                     passage = words[max(bounds[k], begin - around) : min(bounds[k + 1], end + around)].tolist()
                     cover = common_subsequence(query, passage) / len(query)
                     answer = query[-ANSWER_WORDS:]
                     if cover >= COVER and common_subsequence(answer, passage) >= ANSWER * len(answer):
-                        key = doc_ids[low + k], int(ids[item])
+                        key = doc_ids[low + k], item
                         best[key] = max(best.get(key, (0.0, 0.0)), (cover, cosine))
             rows = [(d, i, cosine, cover) for (d, i), (cover, cosine) in best.items()]
             yield pa.RecordBatch.from_arrays(
@@ -158,25 +167,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _candidates(
-    words: np.ndarray, bounds: np.ndarray, weights: np.ndarray, place: np.ndarray, table: np.ndarray, vectors: np.ndarray
-) -> Iterator[tuple[int, int, float, int, int]]:
-    """Text, item, cosine, first and end word of the passages that are close to an item."""
+    words: np.ndarray, bounds: np.ndarray, weights: np.ndarray, blocks: list[ItemBlock]
+) -> Iterator[tuple[int, int, list[int], float, int, int]]:
+    """Text, item, the item's words, cosine, first and end word of the passages that are close to an item."""
     firsts, text = _halves(bounds)
-    if not len(firsts) or not len(vectors):
+    if not len(firsts):
         return
     terms = (words % np.uint64(TERMS)).astype(np.int64)
     half = np.searchsorted(firsts, np.arange(len(words)), side="right") - 1
-    known = np.flatnonzero(place[terms] >= 0)
-    latent = np.zeros((len(firsts) + 1, table.shape[1]), np.float32)
-    if len(known):
-        begins = np.flatnonzero(np.concatenate([[True], half[known][1:] != half[known][:-1]]))
-        latent[half[known][begins]] = np.add.reduceat(table[place[terms[known]]], begins, axis=0)
-    length = np.append(np.add.reduceat(weights[terms] ** 2, firsts), np.float32(0))
     paired = np.append(text[1:] == text[:-1], [False])  # whether the next half belongs to the same text
-    latent = latent[:-1] + latent[1:] * paired[:, None]
+    length = np.append(np.add.reduceat(weights[terms] ** 2, firsts), np.float32(0))
     length = np.sqrt(np.maximum(length[:-1] + length[1:] * paired, 1e-9))
-    cosines = latent @ vectors.T
-    near = cosines >= COSINE * length[:, None]
-    for passage, item in zip(*np.nonzero(near)):
-        begin = int(firsts[passage])
-        yield int(text[passage]), int(item), float(cosines[passage, item] / length[passage]), begin, begin + 2 * HALF
+    for block in blocks:
+        rows = block.place[terms]
+        known = np.flatnonzero(rows >= 0)
+        if not len(known):
+            continue
+        latent = np.zeros((len(firsts) + 1, block.table.shape[1]), np.float32)
+        begins = np.flatnonzero(np.concatenate([[True], half[known][1:] != half[known][:-1]]))
+        latent[half[known][begins]] = np.add.reduceat(block.table[rows[known]], begins, axis=0)
+        latent = latent[:-1] + latent[1:] * paired[:, None]
+        cosines = latent @ block.vectors.T
+        for passage, item in zip(*np.nonzero(cosines >= COSINE * length[:, None])):
+            begin = int(firsts[passage])
+            cosine = float(cosines[passage, item] / length[passage])
+            yield int(text[passage]), block.ids[item], block.queries[item], cosine, begin, begin + 2 * HALF

@@ -178,19 +178,21 @@ def test_benchmark_items_are_found_word_for_word_and_reworded(spark):
     assert decontaminate.find_leaks(docs.limit(0), bench).count() == 0 and decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
-def test_more_rounds_find_better_directions(spark):
-    vocabulary = invented_words(60, 300)
-    rows = [(k, " ".join(random.Random(k).choices(vocabulary, k=40))) for k in range(120)]
-    items = spark.createDataFrame(rows, "item_id long, text string")
-    vectors = np.zeros((len(rows), decontaminate.TERMS))
-    for row, (_, text) in zip(vectors, rows):
-        words, _ = decontaminate._words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
-        np.add.at(row, (words % np.uint64(decontaminate.TERMS)).astype(int), 1)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    kept = [np.square(vectors @ decontaminate.latent_terms(items, np.ones(decontaminate.TERMS, np.float32), 8, n)).sum() for n in (0, 2)]
+def test_more_rounds_find_better_directions():
+    rows = np.random.default_rng(3).poisson(0.15, (120, 300)).astype(float)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    kept = [np.square(rows @ decontaminate.latent_terms(rows, 24, n)).sum() for n in (0, 2)]
     assert kept[1] > 1.05 * kept[0]
 
 
+def test_all_items_of_a_large_benchmark_are_found(spark):
+    items = [" ".join(invented_words(2000 + k, 40)) for k in range(1200)]
+    rows = [(k, " ".join([*invented_words(9000 + k, k % 50), text, *invented_words(5000 + k, 30)])) for k, text in enumerate(items)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k in range(len(items))]
+
+
 def test_common_subsequence_agrees_with_the_table():
     rng = random.Random(4)
     for _ in range(50):
