@@ -1,10 +1,10 @@
 """Find texts that contain benchmark items, word for word or paraphrased, by latent semantic retrieval.
 
-Texts are cut into overlapping passages. Passages and items are TF-IDF vectors over hashed words. A randomised
-singular value decomposition of each block of items gives a small space in which every passage is compared with
-the items of the block; words that none of them uses add to a passage's length only. A passage that
-is close to an item is then read: the longest common subsequence of their words has to cover most of the item, and
-the item's end, where its answer stands, has to be there as well.
+Texts are cut into overlapping passages. Passages and items are TF-IDF vectors over hashed words, in which a word
+counts once for an item and once for each half of a passage. A randomised singular value decomposition of each block
+of items gives a small space in which every passage is compared with the items of the block; words that none of them
+uses add to a passage's length only. A passage that is close to an item is then read: the longest common subsequence
+of their words has to cover most of the item, and the item's end, where its answer stands, has to be there as well.
 """
 
 from __future__ import annotations
@@ -25,10 +25,8 @@ TERMS = 1 << 16
 HALF = 24
 #: Most items that share a latent space; it has a dimension for each, so that no item is cut short in it.
 BLOCK = 100
-#: Least cosine of a candidate; least part of an item's words in the common subsequence, and of its last words.
+#: Least cosine of a candidate, by the item's length where the passage is longer; least part of an item's words in the common subsequence, and of its last words.
 COSINE, COVER, ANSWER, ANSWER_WORDS = 0.3, 0.6, 0.5, 8
-#: Terms that make up more than this share of all words are stop words.
-STOP_SHARE = 0.002
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
@@ -48,7 +46,10 @@ def _halves(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Weight of every term: the logarithm of all words of the table over those with the term; 0 for stop words."""
+    """Weight of every term: the logarithm of all words of the table over those with the term.
+
+    It is above 0 for every term, since a passage that very many texts share makes its own words frequent.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(TERMS, np.int64)
@@ -62,9 +63,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     rows = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(TERMS)
     counts[rows["term"].to_numpy(int)] = rows["n"]
-    weights = np.log((1 + counts.sum()) / (1 + counts)).astype(np.float32)
-    surely = counts - 3 * np.sqrt(counts)  # few words of a small table prove no frequent term
-    return np.where(surely > STOP_SHARE * counts.sum(), np.float32(0), weights)
+    return np.log1p((1 + counts.sum()) / (1 + counts)).astype(np.float32)
 
 
 def latent_terms(rows: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
@@ -85,21 +84,23 @@ class ItemBlock:
 
     ids: list[int]
     queries: list[list[int]]
-    place: np.ndarray  # row of every term in the table, -1 for terms that no item has
+    place: np.ndarray  # row of every term in the table; the last row is 0, for terms that no item has and for no term
     table: np.ndarray
     vectors: np.ndarray
+    lengths: np.ndarray
 
     @staticmethod
     def of(ids: list[int], queries: list[np.ndarray], weights: np.ndarray) -> ItemBlock:
         used, column = np.unique(np.concatenate(queries) % np.uint64(TERMS), return_inverse=True)
         rows = np.zeros((len(ids), len(used)))
-        np.add.at(rows, (np.repeat(np.arange(len(ids)), [len(q) for q in queries]), column), weights[used][column])
-        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        rows[np.repeat(np.arange(len(ids)), [len(q) for q in queries]), column] = weights[used][column]
+        lengths = np.linalg.norm(rows, axis=1)
+        rows /= lengths[:, None]
         basis = latent_terms(rows, len(ids))
-        place = np.full(TERMS, -1, np.int32)
+        place = np.full(TERMS + 1, len(used), np.int32)
         place[used] = np.arange(len(used))
-        table = (basis * weights[used, None]).astype(np.float32)
-        return ItemBlock(ids, [q.tolist() for q in queries], place, table, (rows @ basis).astype(np.float32))
+        table = np.append(basis * weights[used, None], np.zeros((1, basis.shape[1])), axis=0).astype(np.float32)
+        return ItemBlock(ids, [q.tolist() for q in queries], place, table, (rows @ basis).astype(np.float32), lengths.astype(np.float32))
 
 
 def item_blocks(benchmark: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -175,20 +176,23 @@ def _candidates(
         return
     terms = (words % np.uint64(TERMS)).astype(np.int64)
     half = np.searchsorted(firsts, np.arange(len(words)), side="right") - 1
+    slots = np.full((len(firsts) + 1, HALF), TERMS, np.int32)
+    slots[half, np.arange(len(words)) - firsts[half]] = terms
+    slots.sort(axis=1)
+    slots[:, 1:][slots[:, 1:] == slots[:, :-1]] = TERMS  # a word said over and over counts once
     paired = np.append(text[1:] == text[:-1], [False])  # whether the next half belongs to the same text
-    length = np.append(np.add.reduceat(weights[terms] ** 2, firsts), np.float32(0))
-    length = np.sqrt(np.maximum(length[:-1] + length[1:] * paired, 1e-9))
+    weights = np.append(weights, np.float32(0))
+    length = np.square(weights[slots]).sum(axis=1)
+    length = np.sqrt(length[:-1] + length[1:] * paired)
+    # An item of common words is short beside the rare ones around it: a passage longer than the item counts as long as it.
     for block in blocks:
-        rows = block.place[terms]
-        known = np.flatnonzero(rows >= 0)
-        if not len(known):
-            continue
-        latent = np.zeros((len(firsts) + 1, block.table.shape[1]), np.float32)
-        begins = np.flatnonzero(np.concatenate([[True], half[known][1:] != half[known][:-1]]))
-        latent[half[known][begins]] = np.add.reduceat(block.table[rows[known]], begins, axis=0)
+        latent = np.zeros((len(slots), block.table.shape[1]), np.float32)
+        for rows in block.place[slots.T]:
+            latent += block.table[rows]
         latent = latent[:-1] + latent[1:] * paired[:, None]
         cosines = latent @ block.vectors.T
-        for passage, item in zip(*np.nonzero(cosines >= COSINE * length[:, None])):
+        for passage, item in zip(*np.nonzero(cosines >= COSINE * np.minimum(length[:, None], block.lengths))):
             begin = int(firsts[passage])
-            cosine = float(cosines[passage, item] / length[passage])
+            held, n = np.unique(slots[passage : passage + 1 + paired[passage]], return_counts=True)
+            cosine = float(cosines[passage, item] / np.linalg.norm(n * weights[held]))
             yield int(text[passage]), block.ids[item], block.queries[item], cosine, begin, begin + 2 * HALF

@@ -193,6 +193,20 @@ def test_all_items_of_a_large_benchmark_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k in range(len(items))]
 
 
+def test_items_of_frequent_words_are_found(spark):
+    spread, common = invented_words(300, 40), sorted(set(invented_words(301, 60)))
+    texts = []
+    for k in range(300):
+        own = random.Random(k).sample(common, 30)
+        texts.append(invented_words(4000 + k, 40) + (spread if k % 3 == 0 else []) + [w for pair in zip(own, invented_words(5000 + k, 30)) for w in pair])
+    texts[1] += common[:40] + invented_words(302, 40)
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(spread)), (1, " ".join(common[:40]))], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted([(1, 1), *((k, 0) for k in range(0, 300, 3))])
+    assert all(0 < r.cosine < 1.0001 for r in found)
+
+
 def test_common_subsequence_agrees_with_the_table():
     rng = random.Random(4)
     for _ in range(50):
