@@ -12,6 +12,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leserkreis.llm.textbatch import LOWER, SubstringHashes, text_slices, word_spans
+from leserkreis.sources.staging import Staging
 
 TERMS = 1 << 16
 #: Words from the start of one passage half to the next; a passage has two halves.
 HALF = 24
 #: Most items that share a latent space; it has a dimension for each, so that no item is cut short in it.
 BLOCK = 100
+#: Bytes of items and their latent spaces that a task holds at a time; more items take further passes over the texts.
+PASS_BYTES = 64 << 20
 #: Least cosine of a candidate, by the item's length where the passage is longer; least part of an item's words in the common subsequence, and of its last words.
 COSINE, COVER, ANSWER, ANSWER_WORDS = 0.3, 0.6, 0.5, 8
 _WORD = np.zeros(256, bool)
@@ -139,11 +143,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, cosine and cover of every benchmark item that a text contains.
 
     cover is the part of the item's words that the text has in the same order within a passage. `benchmark`
-    (item_id, text) is the set of queries and is read by the driver. Items and texts without words match
-    nothing; equal items are all reported. Only doc_id and text of `docs` are read.
+    (item_id, text) is the set of queries; the driver and the tasks hold about PASS_BYTES of it at a time. Items
+    and texts without words match nothing; equal items are all reported. Only doc_id and text of `docs` are read.
     """
     weights = inverse_frequencies(docs)
-    blocks = [pickle.loads(row.block) for row in item_blocks(benchmark, weights).collect()]
+    found, blocks, size = [], [], 0
+    for row in item_blocks(benchmark, weights).toLocalIterator():
+        if blocks and size + len(row.block) > PASS_BYTES:
+            found.append(Staging(docs.sparkSession, "leaks").keep(_compare(docs, blocks, weights)))
+            blocks, size = [], 0
+        blocks.append(pickle.loads(row.block))
+        size += len(row.block)
+    return reduce(DataFrame.unionAll, found, _compare(docs, blocks, weights))
+
+
+def _compare(docs: DataFrame, blocks: list[ItemBlock], weights: np.ndarray) -> DataFrame:
+    """The leaks of some blocks of items."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -193,6 +193,17 @@ def test_all_items_of_a_large_benchmark_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k in range(len(items))]
 
 
+def test_a_benchmark_larger_than_a_pass_is_found_whole(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 1 << 20)
+    items = [(k, " ".join(invented_words(6000 + k, 30))) for k in range(250)]
+    docs = spark.createDataFrame(items, "doc_id long, text string")
+    passes = []
+    compare = decontaminate._compare
+    monkeypatch.setattr(decontaminate, "_compare", lambda docs, blocks, weights: passes.append(len(blocks)) or compare(docs, blocks, weights))
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k, _ in items] and len(passes) > 1
+
+
 def test_items_of_frequent_words_are_found(spark):
     spread, common = invented_words(300, 40), sorted(set(invented_words(301, 60)))
     texts = []
