@@ -6,34 +6,58 @@ shared folder and hands it to the next one as read back. All stages but the last
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from leserkreis.llm import decontaminate, exact_dedup, language, mixing, ngram_join
 from leserkreis.sources.staging import Staging
 from leserkreis.sources.tables import Tables
 
+KEY = "_key"
+
+
+def keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a key, and the same with the key as doc_id.
+
+    The key is the doc_id. Where that is null it is a hash of the text, above all usual ids.
+    """
+    hashed = F.pmod(F.xxhash64("text"), F.lit(1 << 62)) + F.lit(1 << 62)
+    with_key = docs.withColumn(KEY, F.coalesce(F.col("doc_id").cast("long"), hashed))
+    return with_key, with_key.withColumn("doc_id", F.col(KEY)).drop(KEY)
+
+
+def pick(docs: DataFrame, found: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose key is a doc_id of `found`, or with left_anti the others."""
+    return docs.join(found.select(F.col("doc_id").alias(KEY)).distinct(), KEY, how).drop(KEY)
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a language that the labelled ones teach; texts without letters go."""
-    found = language.identify_languages(docs, language.learn_languages(docs))
-    return docs.join(found.where(found.lang_pred != language.UNKNOWN).select("doc_id").distinct(), "doc_id", "left_semi")
+    docs, texts = keyed(docs)
+    found = language.identify_languages(texts, language.learn_languages(texts))
+    return pick(docs, found.where(found.lang_pred != language.UNKNOWN))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group whose texts are equal but for white space."""
-    return docs.join(exact_dedup.exact_duplicates(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each group whose texts are equal but for white space, also of rows with the same doc_id."""
+    docs, texts = keyed(docs)
+    kept = exact_dedup.exact_duplicates(texts).where("kept").select(F.col("doc_id").alias(KEY), "text_sha256").distinct()
+    plain = F.translate(F.coalesce("text", F.lit("")), exact_dedup.WHITE_SPACE.decode(), "")
+    rows = docs.withColumn("text_sha256", F.sha2(plain, 256)).join(kept, [KEY, "text_sha256"], "left_semi")
+    same = Window.partitionBy(KEY, "text_sha256").orderBy(F.char_length("text").desc(), "text")
+    return rows.withColumn("_place", F.row_number().over(same)).where("_place = 1").drop(KEY, "text_sha256", "_place")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id."""
-    groups = ngram_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    docs, texts = keyed(docs)
+    return pick(docs, ngram_join.near_duplicates(texts).where("doc_id = component_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, Tables(spark, folder).read("benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    docs, texts = keyed(docs)
+    return pick(docs, decontaminate.find_leaks(texts, Tables(spark, folder).read("benchmark")), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -41,6 +41,20 @@ def test_every_stage_removes_what_it_names_and_nothing_else(spark, folder):
     assert {r.doc_id for r in mix.collect()} <= kept and mix.where("text is null").isEmpty() and {"copy", "shard"} <= set(mix.columns)
 
 
+def test_repeated_rows_stay_once_and_rows_without_an_id_are_treated_alike(spark, out_dir):
+    text = {k: " ".join(invented_words(700 + k, 80)) for k in range(6)}
+    item = " ".join(invented_words(950, 40))
+    near = text[4].replace(" ", " changed ", 1)
+    rows = [(0, text[0]), (0, text[0]), (0, text[0] + "\n"), (1, text[1]), (None, text[1]), (None, text[2]), (None, text[2]), (None, text[3])]
+    rows += [(4, text[4]), (None, near), (None, text[5] + " " + item), (None, None), (7, text[5])]
+    write(spark, out_dir, [(k, t, "aa", "s", None, "clash", "clash") for k, t in rows], [(1, item)])
+    docs = spark.read.parquet(f"{out_dir}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, out_dir)
+    expected = [(0, text[0] + "\n"), (1, text[1]), (None, text[2]), (None, text[3]), (4, text[4]), (7, text[5])]
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_an_empty_folder_gives_an_empty_mix(spark, out_dir):
     write(spark, out_dir, [], [])
     assert corpus_pipeline.run(spark, out_dir).count() == 0
