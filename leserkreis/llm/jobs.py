@@ -7,7 +7,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leserkreis.llm import decontaminate, exact_dedup, language, license_scan, mixing, ngram_join, quality, suffix_dedup, url_filter, warc
+from leserkreis.llm import (
+    decontaminate, exact_dedup, language, license_scan, mixing, ngram_join, quality, resample, simhash, suffix_dedup,
+    url_filter, vector_codes, warc,
+)
 from leserkreis.sources.staging import Staging, shared_folder
 from leserkreis.sources.tables import Tables
 
@@ -82,3 +85,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     docs = tables.read("documents")
     return quality.score_quality(docs, quality.co_train(docs, tables.read("labels")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of documents with nearly the same one."""
+    return simhash.similar_fingerprints(Tables(spark, folder).read("documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all vectors with the error they cause, also summed up over each label."""
+    vectors = Tables(spark, folder).read("embeddings")
+    books = vector_codes.train_codebooks(vectors)
+    coded = Staging(spark, "vector-codes").keep(vector_codes.encode_vectors(vectors.select("vec_id", "label", "embedding"), books))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words come close to the benchmark's."""
+    tables = Tables(spark, folder)
+    drawn = resample.draw_documents(tables.read("documents"), tables.read("benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
