@@ -8,8 +8,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leserkreis.operators import identity, retention
-from leserkreis.operators.contracts import canonical_rows, explode_contracts
+from leserkreis.functions.codes import MEDIUM_CODES
+from leserkreis.operators import identity, retention, spells
+from leserkreis.operators.contracts import KEY, canonical_rows, explode_contracts
 from leserkreis.plans.common import REPORT_DATE, write_and_read
 from leserkreis.sources.tables import Tables
 
@@ -41,3 +42,15 @@ def subscriber_lapse_risk(spark: SparkSession, data_dir: str, as_of: dt.date = R
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons who exist as several customers, by name together with e-mail or postal address."""
     return identity.duplicate_customers(spark, Tables(spark, data_dir).person())
+
+
+def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken subscription periods of every customer and the gaps between them, to find won-back customers."""
+    return spells.subscription_spells(explode_contracts(canonical_rows(Tables(spark, data_dir).person())))
+
+
+def subscriber_survival(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """How long subscriptions of each ranked medium last; running ones count as not ended."""
+    contracts = explode_contracts(canonical_rows(Tables(spark, data_dir).person()))
+    ranked = contracts.where(contracts.medium.isin([name for name, _ in MEDIUM_CODES]))
+    return spells.survival_curves(spells.subscription_spells(ranked, [*KEY, "medium"]), "medium", as_of)

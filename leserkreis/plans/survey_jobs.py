@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leserkreis.functions.codes import medium_code, nps_class_counts, nps_score, utc_date
+from leserkreis.functions.codes import nps_class_counts, nps_score, utc_date
+from leserkreis.operators import master_data as MD
 from leserkreis.operators import profile as P
 from leserkreis.operators import survey as S
+from leserkreis.operators.contracts import KEY, canonical_rows, explode_contracts
+from leserkreis.operators.spells import Z, state_on_day
 from leserkreis.plans.common import REPORT_DATE, write_and_read
 from leserkreis.session import table_folder
+from leserkreis.sources.schemas import ANSWER_COLUMNS
 from leserkreis.sources.sinks import complete_versions, write_replace
 from leserkreis.sources.staging import Staging
 from leserkreis.sources.tables import Tables
@@ -24,6 +28,20 @@ DELTA_TABLE = "survey_delta"
 MAIN_TABLE = "survey_main"
 BENCHMARK_TABLE = "survey_benchmark"
 
+#: Columns of the reporting table: no names, addresses, customer numbers, usage dates or remarks.
+REPORT_COLUMNS = [
+    "response_id", "Org_Name", "Titel", "Medium", "Role", "Status", *(c for c in ANSWER_COLUMNS if not c.endswith("_ZUS")), "ALTERSKLASSE",
+    "STANDORT", "STANDORT_ORDER", "TITEL_ORDER", "MEDIUM_ORDER", *MD.INVITATION_COLUMNS, "GEO_KOORDINATE",
+]
+
+# Valid answer ranges: recommendation 0-10, age 14-99, ratings 1-6, yes/no flags 0-1; a response
+# received more than seven days after submission is late.
+NPS_RANGE = (0, 10)
+AGE_RANGE = (14, 99)
+RATING_RANGE = (1, 6)
+FLAG_RANGE = (0, 1)
+LATE_AFTER = dt.timedelta(days=7)
+
 
 def _delta(spark: SparkSession, data_dir: str, as_of: dt.date, with_age_class: bool = True, keep_response_id: bool = False) -> DataFrame:
     t = Tables(spark, data_dir)
@@ -50,11 +68,15 @@ def survey_delta_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = RE
 
 
 def survey_age_class_update(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, out_dir: str | None = None) -> DataFrame:
-    """Write the delta without age class, then set ALTERSKLASSE from the age lookup as a new table version."""
+    """Set ALTERSKLASSE of the delta as first written, without age classes, from the age lookup, as one new table version.
+
+    An age that repeats in the lookup ends the job before any table changes. Readers never see the delta without classes.
+    """
     ages = Tables(spark, data_dir).read("age_classes")
+    S.check_unique_ages(ages)
     path = f"{table_folder(spark, out_dir, data_dir)}/{DELTA_TABLE}"
-    written = write_replace(_delta(spark, data_dir, as_of, with_age_class=False), path, columns=S.DELTA_COLUMNS)
-    updated = S.update_from_lookup(spark.read.parquet(written), ages, key=("ALTER", "ALTER"), set_columns={"ALTERSKLASSE": "AK_SURVEYS"})
+    first = Staging(spark, "delta-without-ages").keep(_delta(spark, data_dir, as_of, with_age_class=False))
+    updated = S.update_from_lookup(first, ages, key=("ALTER", "ALTER"), set_columns={"ALTERSKLASSE": "AK_SURVEYS"})
     return spark.read.parquet(write_replace(updated, path, columns=S.DELTA_COLUMNS))
 
 
@@ -79,26 +101,92 @@ def survey_benchmark_publish(spark: SparkSession, data_dir: str, as_of: dt.date
     return spark.read.parquet(write_replace(main, f"{root}/{BENCHMARK_TABLE}"))
 
 
-# Master-data lookups derived from the input tables: the survey site is the title's region, the title
-# order follows the title code, the medium order is the medium's rank, the geo key is the postcode's
-# municipality key (the first one when a postcode has several).
+def with_master_data(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Survey delta with response_id and the columns of the master-data lookups."""
+    t = Tables(spark, data_dir)
+    delta = _delta(spark, data_dir, as_of, keep_response_id=True)
+    answered = MD.answered_invitations(t.read("survey_invitations"), t.survey())
+    return MD.attach_master_data(delta, answered, t.read("survey_titles"), t.read("survey_media"), t.read("place_points"))
+
+
 def survey_update_from_lookups(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Survey delta with site, title order, medium order and geo key filled from master-data lookups."""
+    """Survey delta with site, report order, campaign, channel and geo point filled from the master data."""
+    return with_master_data(spark, data_dir, as_of).drop("response_id")
+
+
+def survey_report_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, out_dir: str | None = None) -> DataFrame:
+    """Replace the reporting table: answers with master data and without names, addresses, numbers and remarks.
+
+    Rows that differ only in what is left out become one.
+    """
+    rows = with_master_data(spark, data_dir, as_of).select(*REPORT_COLUMNS).distinct()
+    return write_and_read(spark, rows, "survey_report", out_dir)
+
+
+def survey_campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rate and recommendation score per campaign and channel of the invitations."""
+    t = Tables(spark, data_dir)
+    group = ["KAMPAGNE", "KANAL"]
+    invitations = t.read("survey_invitations").dropDuplicates(["invitation_id"])
+    answers = t.survey().select("response_id", "NPS").dropDuplicates(["response_id"])
+    answered = MD.answered_invitations(invitations, t.survey(), group).join(answers, "response_id")
+    sent = invitations.select(*group, F.lit(1).alias("sent"), F.lit(0).alias("came"), F.lit(None).cast("int").alias("NPS"))
+    came = answered.select(*group, F.lit(0).alias("sent"), F.lit(1).alias("came"), F.when(F.col("NPS").between(*NPS_RANGE), F.col("NPS")).alias("NPS"))
+    promoter, detractor = nps_class_counts(F.col("NPS"))
+    counts = sent.union(came).groupBy(*group).agg(
+        F.sum("sent").alias("invitations"), F.sum("came").alias("responses"), F.count("NPS").alias("answers"),
+        F.sum(promoter).alias("promoters"), F.sum(detractor).alias("detractors"),
+    )
+    score = F.when(F.col("answers") > 0, nps_score(F.col("promoters"), F.col("detractors"), F.col("answers")))
+    return counts.select(*group, "invitations", "responses", (F.col("responses") / F.col("invitations")).alias("response_rate"), score.alias("nps"))
+
+
+def response_organisations(t: Tables) -> DataFrame:
+    """(response_id, org_name) of the organisations whose customers a response matches, each pair once.
+
+    Responses without a number, or with one of blanks only, match none.
+    """
+    numbered = t.survey().dropDuplicates(["response_id"]).where(F.trim("Kundennr") != "")
+    return S.survey_customer_pairs(numbered, t.person()).where("org_name is not null").select("response_id", "org_name").distinct()
+
+
+def survey_state_at_answer(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """What the customers behind each response subscribed to on the day they answered, and whether they have left since."""
     t = Tables(spark, data_dir)
-    delta = _delta(spark, data_dir, as_of)
-    # The title lookup is a fixed table of a few titles, so ranking it in one partition is cheap.
-    titles = t.read("title_regions")
-    site = titles.select(F.col("Titel").alias("_t"), F.col("NameTageszeitung").alias("STANDORT"),
-                         F.dense_rank().over(Window.orderBy("Titel")).alias("TITEL_ORDER"))
-    geo = t.read("postcode_regions").groupBy("PLZ").agg(F.min("KGS").alias("GEO_KOORDINATE"))
-    out = (
-        delta.join(site, F.col("Titel") == F.col("_t"), "left")
-        .drop("_t")
-        .withColumn("MEDIUM_ORDER", F.when(F.col("Medium").isNotNull(), medium_code(F.col("Medium")).cast("int")))
-        .join(geo.withColumnRenamed("PLZ", "_plz"), F.col("PLZ") == F.col("_plz"), "left")
-        .drop("_plz")
+    responses = t.survey().dropDuplicates(["response_id"]).where(F.trim("Kundennr") != "")
+    customers = canonical_rows(t.person())
+    matched = S.survey_customer_pairs(responses, customers).where("uid is not null").select("response_id", *KEY).distinct()
+    pairs = matched.join(responses.select("response_id", "NPS", utc_date(F.col("submitted_at")).alias("day")), "response_id")
+    return state_on_day(pairs, explode_contracts(customers), as_of).drop("day")
+
+
+#: The first day after the benchmark period.
+BENCHMARK_END = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def survey_benchmark_comparison(spark: SparkSession, data_dir: str, benchmark_end: dt.datetime = BENCHMARK_END) -> DataFrame:
+    """Mean answers before and since `benchmark_end` per organisation and question, with 95 % bounds of the change.
+
+    A change is more than chance where its bounds do not include zero.
+    """
+    t = Tables(spark, data_dir)
+    responses = t.survey().dropDuplicates(["response_id"])
+    questions = ["NPS", *(c for c in responses.columns if c == "BEW_GES" or c.startswith("BEW_ASP_"))]
+    current = (F.unix_micros("received_at") >= int(benchmark_end.timestamp()) * 1_000_000).alias("current")
+    answers = responses.select("response_id", current, *questions).unpivot(["response_id", "current"], questions, "question", "answer")
+    valid = F.when(F.col("question") == "NPS", F.col("answer").between(*NPS_RANGE)).otherwise(F.col("answer").between(*RATING_RANGE))
+    rows = answers.where(valid).join(response_organisations(t), "response_id", "left")
+    old, new = (F.when(F.col("current") == is_new, F.col("answer")) for is_new in (False, True))
+    stats = rows.groupBy("org_name", "question").agg(
+        F.count(old).alias("benchmark_answers"), F.avg(old).alias("benchmark_mean"), F.var_samp(old).alias("v1"),
+        F.count(new).alias("current_answers"), F.avg(new).alias("current_mean"), F.var_samp(new).alias("v2"),
+    ).where("benchmark_answers >= 2 and current_answers >= 2")
+    change = F.col("current_mean") - F.col("benchmark_mean")
+    reach = Z * F.sqrt(F.col("v1") / F.col("benchmark_answers") + F.col("v2") / F.col("current_answers"))
+    return stats.select(
+        "org_name", "question", "benchmark_answers", "benchmark_mean", "current_answers", "current_mean",
+        change.alias("change"), (change - reach).alias("low"), (change + reach).alias("high"),
     )
-    return out
 
 
 def _nps_table(rows: DataFrame, group: str) -> DataFrame:
@@ -142,9 +230,7 @@ def survey_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     waited = F.unix_micros("received_at") - F.unix_micros("submitted_at")
     responses = t.survey().dropDuplicates(["response_id"])
     days = responses.select("response_id", F.greatest(F.lit(0), F.ceil(waited / F.lit(day))).cast("int").alias("days"))
-    numbered = responses.where(F.trim("Kundennr") != "")
-    orgs = S.survey_customer_pairs(numbered, t.person()).where("org_name is not null").select("response_id", "org_name").distinct()
-    counts = days.join(orgs, "response_id", "left").groupBy("org_name", "days").agg(F.count(F.lit(1)).alias("responses"))
+    counts = days.join(response_organisations(t), "response_id", "left").groupBy("org_name", "days").agg(F.count(F.lit(1)).alias("responses"))
     so_far = Window.partitionBy("org_name").orderBy("days")
     share = F.sum("responses").over(so_far) / F.sum("responses").over(Window.partitionBy("org_name"))
     return counts.select("org_name", "days", "responses", share.alias("share_within"))
@@ -221,15 +307,6 @@ def empty_number_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Valid answer ranges: recommendation 0-10, age 14-99, ratings 1-6, yes/no flags 0-1; a response
-# received more than seven days after submission is late.
-NPS_RANGE = (0, 10)
-AGE_RANGE = (14, 99)
-RATING_RANGE = (1, 6)
-FLAG_RANGE = (0, 1)
-LATE_AFTER = dt.timedelta(days=7)
-
-
 def problem_labels(survey: DataFrame) -> F.Column:
     """Array with one entry per check of a response: the problem's label, or NULL when the check passes.
 
@@ -251,7 +328,7 @@ def problem_labels(survey: DataFrame) -> F.Column:
         f.name for f in survey.schema.fields
         if (f.name.startswith("KINDER_HH_") or f.name.startswith("KANAL_WUNSCH_")) and isinstance(f.dataType, int_types)
     ]
-    late = F.col("received_at") > F.col("submitted_at") + F.expr(f"INTERVAL {LATE_AFTER.days} DAYS")
+    late = F.unix_micros("received_at") - F.unix_micros("submitted_at") > LATE_AFTER // dt.timedelta(microseconds=1)
     return F.array(
         F.when(outside("NPS", NPS_RANGE), F.lit("nps")),
         F.when(outside("ALTER", AGE_RANGE), F.lit("age")),

@@ -58,8 +58,9 @@ def test_lookups_fill_columns_and_keep_all_rows(spark, data_dir, out_dir):
     filled = survey_jobs.survey_update_from_lookups(spark, data_dir)
     delta = survey_jobs.survey_delta_refresh(spark, data_dir, out_dir=out_dir)
     assert filled.count() == delta.count() and filled.columns[: len(delta.columns)] == delta.columns
-    sites = {r.Titel: r.NameTageszeitung for r in Tables(spark, data_dir).read("title_regions").collect()}
-    assert {r.STANDORT == sites.get(r.Titel) for r in filled.select("Titel", "STANDORT").distinct().collect()} == {True}
+    sites = {r.TITEL_SURVEY: tuple(r)[1:] for r in Tables(spark, data_dir).read("survey_titles").collect()}
+    found = filled.select("Titel", "STANDORT", "STANDORT_ORDER", "TITEL_ORDER").distinct().collect()
+    assert all(tuple(r)[1:] == sites.get(r.Titel, (None, None, None)) for r in found) and len(found) > 2
 
 
 def test_raked_weights_meet_household_margins(spark, data_dir):
