@@ -131,7 +131,8 @@ def title_reach_weighted(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     name = "title_reach_weighted"
     written = write_and_read(spark, _weighted(_reach(spark, data_dir), name), name, out_dir)
-    write_and_read(spark, spark.createDataFrame([(left_out_rows(name),)], "left_out_rows long"), f"{name}_left_out", out_dir)
+    left_out = spark.range(1).coalesce(1).select(F.lit(left_out_rows(name)).cast("long").alias("left_out_rows"))
+    write_and_read(spark, left_out, f"{name}_left_out", out_dir)
     return written
 
 
@@ -181,10 +182,10 @@ def _mode_input(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _modes_at(spark: SparkSession, data_dir: str, region_key: str) -> DataFrame:
+def _modes_at(spark: SparkSession, data_dir: str, region_key: str, variables: tuple[str, ...] = FINAL_VARIABLES) -> DataFrame:
     rows = _mode_input(spark, data_dir)
     keys = list(MODE_KEYS) + [region_key]
-    values = [c for c in FINAL_VARIABLES if c not in keys]
+    values = [c for c in variables if c not in keys]
     if region_key == "KGS_2":
         values = [c for c in values if c != "KGS_2"]
     return M.weighted_modes(rows, keys, values, weight="_n")
@@ -325,7 +326,7 @@ def profile_study_join(spark: SparkSession, data_dir: str, as_of: dt.date = REPO
     from leserkreis.plans.profile_jobs import full_profile
 
     profile = full_profile(spark, data_dir, as_of)
-    modes = Staging(spark, "study-modes").keep(_modes_at(spark, data_dir, "KGS_3").select(
+    modes = Staging(spark, "study-modes").keep(_modes_at(spark, data_dir, "KGS_3", ("Wert", "C_Ortsgr_BIK", "S_Bundesland")).select(
         F.col("Tageszeitung").alias("_t"), F.col("Geschlecht").alias("_g"), F.col("Altersklasse").alias("_a"),
         F.col("KGS_3").alias("_k"), F.col("Wert").alias("mode_Wert"), F.col("C_Ortsgr_BIK").alias("mode_C_Ortsgr_BIK"),
         F.col("S_Bundesland").alias("mode_S_Bundesland"),
@@ -340,7 +341,7 @@ def profile_study_join(spark: SparkSession, data_dir: str, as_of: dt.date = REPO
     )
 
 
-def _group_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reader of a title group once, with district, gender, age class and person weight, named as in profiles."""
     return (
         _reach(spark, data_dir)
@@ -364,7 +365,7 @@ def customer_penetration_by_region(spark: SparkSession, data_dir: str, as_of: dt
     customers = profile.dropna(subset=group).groupBy(*group).agg(
         F.count_distinct(F.when(F.col("Status") == "aktiv", F.col("UID"))).alias("active_customers")
     )
-    readers = _group_readers(spark, data_dir).groupBy(*group).agg(F.sum(ST.WEIGHT).alias("weighted_readers"))
+    readers = group_readers(spark, data_dir).groupBy(*group).agg(F.sum(ST.WEIGHT).alias("weighted_readers"))
     return customers.join(readers, group, "left").select(
         *group, "active_customers", F.coalesce(F.col("weighted_readers"), F.lit(0.0)).alias("weighted_readers")
     )
@@ -390,7 +391,7 @@ def reader_profile_overlap(spark: SparkSession, data_dir: str, as_of: dt.date =
         .join(t.read("print_reach").select(ST.ID, ST.WEIGHT).where(weight > 0), ST.ID)
     )
     cells = people.groupBy(*cell).agg(F.sum(weight).alias("w"), F.sum(weight * weight).alias("w2"))
-    readers = _group_readers(spark, data_dir).where(weight > 0).groupBy(title, *cell).agg(F.sum(weight).alias("r"))
+    readers = group_readers(spark, data_dir).where(weight > 0).groupBy(title, *cell).agg(F.sum(weight).alias("r"))
     share = F.coalesce(F.col("r") / F.col("w"), F.when(F.col("w").isNotNull(), 0.0))
     covered = F.when(F.col("w").isNotNull(), F.col("c"))
     groups = profiles.join(cells, cell, "left").join(readers, [title, *cell], "left").groupBy(title, "KGS3").agg(

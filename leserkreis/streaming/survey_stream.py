@@ -15,6 +15,7 @@ import datetime as dt
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from leserkreis.functions.codes import utc_date
 from leserkreis.operators import profile as P
@@ -31,7 +32,7 @@ from leserkreis.sources.tables import Tables, read_survey
 ACCEPT_DAYS = 8
 
 
-def _places(spark: SparkSession, job: str, source: str, out_dir: str | None) -> tuple[str, str]:
+def job_folders(spark: SparkSession, job: str, source: str, out_dir: str | None) -> tuple[str, str]:
     """(checkpoint folder, table folder) of a job, distinct per source so that feeds never mix.
 
     A checkpoint without its table, or a table without its checkpoint, would lose or double rows, so one
@@ -72,18 +73,18 @@ def run_available(writer, checkpoint: str) -> None:
 
 
 def survey_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean responses fed from the survey stream, each response once; invalid ones go to a quarantine table.
+    """Clean responses fed from the survey stream, each response once.
 
-    A late response is a valid one.
+    Invalid ones go to a part of the same table, `quarantined=true`, with their problems. A late response is a valid one.
     """
-    checkpoints, tables = _places(spark, "survey_feed_ingest", data_dir, out_dir)
+    checkpoints, tables = job_folders(spark, "survey_feed_ingest", data_dir, out_dir)
     responses = once_per_response(read_feed(spark, data_dir))
-    bad = has_problem(responses, ignore="late")
-    clean = responses.where(~bad)
-    quarantined = responses.where(bad).withColumn("problems", F.filter(problem_labels(responses), lambda p: p.isNotNull()))
-    run_available(clean.writeStream.format("parquet").option("path", f"{tables}/clean"), f"{checkpoints}/clean")
-    run_available(quarantined.writeStream.format("parquet").option("path", f"{tables}/quarantine"), f"{checkpoints}/quarantine")
-    return spark.read.schema(SURVEY_SCHEMA).parquet(f"{tables}/clean")
+    problems = F.filter(problem_labels(responses), lambda p: p.isNotNull())
+    judged = responses.withColumns({"problems": problems, "quarantined": has_problem(responses, ignore="late")})
+    writer = judged.writeStream.format("parquet").partitionBy("quarantined").option("path", f"{tables}/responses")
+    run_available(writer, f"{checkpoints}/responses")
+    schema = StructType([*SURVEY_SCHEMA, StructField("quarantined", BooleanType())])
+    return spark.read.schema(schema).parquet(f"{tables}/responses").where("not quarantined").drop("quarantined")
 
 
 def survey_delta_stream(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, out_dir: str | None = None) -> DataFrame:
@@ -93,7 +94,7 @@ def survey_delta_stream(spark: SparkSession, data_dir: str, as_of: dt.date = REP
     run, and each micro-batch is matched to it with the same join as the batch refresh.
     """
     t = Tables(spark, data_dir)
-    checkpoints, tables = _places(spark, "survey_delta_stream", data_dir, out_dir)
+    checkpoints, tables = job_folders(spark, "survey_delta_stream", data_dir, out_dir)
     person = t.person()
     responses = once_per_response(read_feed(spark, data_dir))
     profile = Staging(spark, "usage-profile").keep(P.profile_with_usage(person, as_of))
@@ -109,7 +110,7 @@ def survey_daily_nps_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     The counts per submission day are kept in the stream's state; after every micro-batch the complete
     day table is written as a new version of the output table.
     """
-    checkpoints, tables = _places(spark, "survey_daily_nps_stream", data_dir, out_dir)
+    checkpoints, tables = job_folders(spark, "survey_daily_nps_stream", data_dir, out_dir)
     responses = once_per_response(read_feed(spark, data_dir)).where(F.col("NPS").isNotNull())
     day = utc_date(F.col("submitted_at"))
     on_time = F.col("received_at") < F.timestamp_seconds((F.unix_date(day) + ACCEPT_DAYS) * F.lit(86400))
