@@ -5,10 +5,14 @@ counts once for an item and once for each half of a passage. A randomised singul
 of items gives a small space in which every passage is compared with the items of the block; words that none of them
 uses add to a passage's length only. A passage that is close to an item is then read: the longest common subsequence
 of their words has to cover most of the item, and the item's end, where its answer stands, has to be there as well.
+
+An item longer than a passage is searched for in pieces. If most of its words are there, most words of some piece are, so
+the first such piece tells where the whole item has to be.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +29,9 @@ from leserkreis.sources.staging import Staging
 TERMS = 1 << 16
 #: Words from the start of one passage half to the next; a passage has two halves.
 HALF = 24
-#: Most items that share a latent space; it has a dimension for each, so that no item is cut short in it.
+#: Most words of an item's piece.
+PIECE = 64
+#: Most pieces that share a latent space; it has a dimension for each, so that no item is cut short in it.
 BLOCK = 100
 #: Bytes of items and their latent spaces that a task holds at a time; more items take further passes over the texts.
 PASS_BYTES = 64 << 20
@@ -84,8 +90,9 @@ def latent_terms(rows: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
 
 @dataclass
 class ItemBlock:
-    """Some benchmark items with their words, and the latent space that they span."""
+    """Pieces of benchmark items, the items' words, and the latent space that the pieces span."""
 
+    pieces: list[tuple[int, int, int]]  # item (its place in `ids`), first and end word
     ids: list[int]
     queries: list[list[int]]
     place: np.ndarray  # row of every term in the table; the last row is 0, for terms that no item has and for no term
@@ -94,21 +101,24 @@ class ItemBlock:
     lengths: np.ndarray
 
     @staticmethod
-    def of(ids: list[int], queries: list[np.ndarray], weights: np.ndarray) -> ItemBlock:
-        used, column = np.unique(np.concatenate(queries) % np.uint64(TERMS), return_inverse=True)
-        rows = np.zeros((len(ids), len(used)))
-        rows[np.repeat(np.arange(len(ids)), [len(q) for q in queries]), column] = weights[used][column]
+    def of(pieces: list[tuple[int, int, int]], ids: list[int], queries: list[np.ndarray], weights: np.ndarray) -> ItemBlock:
+        held = sorted({item for item, _, _ in pieces})
+        pieces = [(held.index(item), begin, end) for item, begin, end in pieces]
+        ids, queries = [ids[k] for k in held], [queries[k] for k in held]
+        used, column = np.unique(np.concatenate([queries[k][a:b] for k, a, b in pieces]) % np.uint64(TERMS), return_inverse=True)
+        rows = np.zeros((len(pieces), len(used)))
+        rows[np.repeat(np.arange(len(pieces)), [b - a for _, a, b in pieces]), column] = weights[used][column]
         lengths = np.linalg.norm(rows, axis=1)
         rows /= lengths[:, None]
-        basis = latent_terms(rows, len(ids))
+        basis = latent_terms(rows, len(pieces))
         place = np.full(TERMS + 1, len(used), np.int32)
         place[used] = np.arange(len(used))
         table = np.append(basis * weights[used, None], np.zeros((1, basis.shape[1])), axis=0).astype(np.float32)
-        return ItemBlock(ids, [q.tolist() for q in queries], place, table, (rows @ basis).astype(np.float32), lengths.astype(np.float32))
+        return ItemBlock(pieces, ids, [q.tolist() for q in queries], place, table, (rows @ basis).astype(np.float32), lengths.astype(np.float32))
 
 
 def item_blocks(benchmark: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The items that have words, in pickled blocks of at most BLOCK, each decomposed where its items are."""
+    """The items that have words, in pickled blocks of at most BLOCK pieces, each decomposed where its items are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,8 +129,10 @@ def item_blocks(benchmark: DataFrame, weights: np.ndarray) -> DataFrame:
                     if begin < end:
                         ids.append(item)
                         queries.append(words[begin:end])
-            for k in range(0, len(ids), BLOCK):
-                block = ItemBlock.of(ids[k : k + BLOCK], queries[k : k + BLOCK], weights)
+            cuts = [np.linspace(0, len(q), -(-len(q) // PIECE) + 1).astype(int).tolist() for q in queries]
+            pieces = [(k, a, b) for k, cut in enumerate(cuts) for a, b in zip(cut, cut[1:])]
+            for k in range(0, len(pieces), BLOCK):
+                block = ItemBlock.of(pieces[k : k + BLOCK], ids, queries, weights)
                 yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block)], pa.binary())], names=["block"])
 
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
@@ -165,9 +177,20 @@ def _compare(docs: DataFrame, blocks: list[ItemBlock], weights: np.ndarray) -> D
             doc_ids, best = batch.column(0).to_pylist(), {}
             for low, _, data, offsets in text_slices(batch.column(1)):
                 words, bounds = _words(data, offsets)
-                for k, item, query, cosine, begin, end in _candidates(words, bounds, weights, blocks):
-                    around = max(0, len(query) - HALF)  # an item longer than a passage reaches beyond it
-                    passage = words[max(bounds[k], begin - around) : min(bounds[k + 1], end + around)].tolist()
+                read: dict[tuple[int, int], int] = {}
+                for k, item, query, piece, cosine, begin, end in _candidates(words, bounds, weights, blocks):
+                    around = max(0, piece[1] - piece[0] - HALF)  # a piece longer than half a passage reaches beyond it
+                    near = lambda low, high: words[max(bounds[k], low) : min(bounds[k + 1], high)].tolist()
+                    passage = near(begin - around, end + around)
+                    if piece != (0, len(query)):
+                        part = query[piece[0] : piece[1]]
+                        start = begin - piece[0]
+                        # Pieces of one place are about as far apart in the text as in the item.
+                        if abs(read.get((k, item), math.inf) - start) < HALF or common_subsequence(part, passage) < COVER * len(part):
+                            continue
+                        read[k, item] = start
+                        slack = around + len(query) // 4
+                        passage = near(start - slack, start + len(query) + 2 * HALF + slack)
                     cover = common_subsequence(query, passage) / len(query)
                     answer = query[-ANSWER_WORDS:]
                     if cover >= COVER and common_subsequence(answer, passage) >= ANSWER * len(answer):
@@ -184,8 +207,8 @@ def _compare(docs: DataFrame, blocks: list[ItemBlock], weights: np.ndarray) -> D
 
 def _candidates(
     words: np.ndarray, bounds: np.ndarray, weights: np.ndarray, blocks: list[ItemBlock]
-) -> Iterator[tuple[int, int, list[int], float, int, int]]:
-    """Text, item, the item's words, cosine, first and end word of the passages that are close to an item."""
+) -> Iterator[tuple[int, int, list[int], tuple[int, int], float, int, int]]:
+    """Text, item, the item's words, the piece's place in them, cosine, first and end word of passages close to a piece."""
     firsts, text = _halves(bounds)
     if not len(firsts):
         return
@@ -206,8 +229,9 @@ def _candidates(
             latent += block.table[rows]
         latent = latent[:-1] + latent[1:] * paired[:, None]
         cosines = latent @ block.vectors.T
-        for passage, item in zip(*np.nonzero(cosines >= COSINE * np.minimum(length[:, None], block.lengths))):
+        for passage, piece in zip(*np.nonzero(cosines >= COSINE * np.minimum(length[:, None], block.lengths))):
             begin = int(firsts[passage])
             held, n = np.unique(slots[passage : passage + 1 + paired[passage]], return_counts=True)
-            cosine = float(cosines[passage, item] / np.linalg.norm(n * weights[held]))
-            yield int(text[passage]), block.ids[item], block.queries[item], cosine, begin, begin + 2 * HALF
+            cosine = float(cosines[passage, piece] / np.linalg.norm(n * weights[held]))
+            item, *place = block.pieces[piece]
+            yield int(text[passage]), block.ids[item], block.queries[item], tuple(place), cosine, begin, begin + 2 * HALF

@@ -123,6 +123,10 @@ class PatriciaTrie:
         return self._walk(self.root, b"")
 
 
+#: Stands for a missing doc_id in the tries.
+NO_ID = (1 << 63) - 1
+
+
 def _rows(trie: PatriciaTrie, content: bool) -> Iterator[pa.RecordBatch]:
     """The owners in a trie, in batches of some megabytes; with or without the texts themselves."""
     rows, size = [], 0
@@ -149,7 +153,7 @@ def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     trie = PatriciaTrie()
     for batch in batches:
         for doc_id, text, chars in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
-            trie.insert((text.as_py() or b"").translate(None, WHITE_SPACE), (chars, -doc_id, 1))
+            trie.insert((text.as_py() or b"").translate(None, WHITE_SPACE), (chars, -(NO_ID if doc_id is None else doc_id), 1))
         if trie.size > trie.max_bytes // 2:
             yield from _rows(trie, content=True)
             trie = PatriciaTrie()
@@ -181,7 +185,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     The row with the most code points stays, then the one with the smallest doc_id. A null text counts as
     empty, and all empty texts are copies of each other. Returns one row per input row: doc_id, keep_id,
     group_size, kept, text_sha256 (of the text without white space). A row that is repeated with its doc_id
-    counts each time. Only doc_id and text are read.
+    counts each time. Rows without a doc_id count as if they had the largest one, and stay or go together. Only doc_id and
+    text are read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sized = texts.select("doc_id", "text", F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("chars"))
@@ -189,11 +194,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         sized.mapInArrow(_merge_copies, _OWNED)
         .repartition("text_bytes", "text_sha256")
         .mapInArrow(_merge_owners, _OWNED)
-        .drop("text_bytes", "keep_chars", "content")
+        .select("text_sha256", F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"), "group_size")
     )
     owners = Staging(docs.sparkSession, "text-owners").keep(owners)
     return (
         texts.mapInArrow(_digests, "doc_id long, text_sha256 string")
         .join(owners, "text_sha256")
-        .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     )

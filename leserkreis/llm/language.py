@@ -116,8 +116,9 @@ def best_languages(words: np.ndarray, bounds: np.ndarray, penalty: float = CHANG
     steps = int(lengths.max(initial=0))
     active = np.searchsorted(-lengths, -np.arange(steps), side="left").tolist()
     total = np.zeros((len(lengths), words.shape[1]), np.float32)
-    origin = np.zeros(words.shape, np.int8)  # language of the word before, for each language of this one
-    own = np.arange(words.shape[1], dtype=np.int8)
+    number = np.min_scalar_type(words.shape[1])
+    origin = np.zeros(words.shape, number)  # language of the word before, for each language of this one
+    own = np.arange(words.shape[1], dtype=number)
     for step, n in enumerate(active):
         at, now = first[:n] + step, total[:n]
         best = now.argmax(axis=1)
@@ -125,8 +126,8 @@ def best_languages(words: np.ndarray, bounds: np.ndarray, penalty: float = CHANG
         stay = now >= change
         origin[at] = np.where(stay, own, best[:, None])
         total[:n] = np.where(stay, now, change) + words[at]
-    chosen = np.zeros(len(words), np.int8)
-    state = total.argmax(axis=1).astype(np.int8)
+    chosen = np.zeros(len(words), number)
+    state = total.argmax(axis=1).astype(number)
     for step in range(steps - 1, -1, -1):
         n = active[step]
         at = first[:n] + step

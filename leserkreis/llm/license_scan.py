@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -60,7 +61,8 @@ class _Notice:
 def _scan(text: bytes, phrases: list[tuple[bytes, str]], notices: list[_Notice]) -> tuple:
     words = text.translate(_PLAIN).split()
     text = b" " + b" ".join(words) + b" "
-    place = lambda at: text.count(b" ", 0, at)
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+    place = lambda at: int(np.searchsorted(spaces, at))  # words that end before a byte
     base, spans, score = [], [], 0.0
     for phrase, label in phrases:
         at = text.find(phrase)

@@ -239,10 +239,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A-Z count as a-z, words lie between white space, and a shingle has five words (a shorter text is one
     shingle). Texts link when 100 times the shared shingles are at least 80 times all shingles of both.
     component_id is the smallest doc_id reachable by links. A null text, or one without words, has no
-    shingles and no links. Only doc_id and text are read; rows with the same doc_id count as one node.
+    shingles and no links. Only doc_id and text are read; rows with the same doc_id count as one node. Rows
+    without a doc_id have no links and no component_id.
     """
     staging = Staging(docs.sparkSession, "near-duplicates")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = rows.where("doc_id is not null")
+    unnamed = _profiles(rows.where("doc_id is null")).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     thin = staging.keep(_profiles(texts))
 
     # Texts with equal sets link without a comparison.
@@ -269,7 +272,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         groups = staging.keep(connected_components(links.union(late), staging))
     return thin.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    ).union(unnamed)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, staging: Staging) -> DataFrame:

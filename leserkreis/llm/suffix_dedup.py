@@ -235,6 +235,9 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows with the same doc_id share their spans.
     """
     staging = Staging(docs.sparkSession, "repeats")
-    spans = repeated_spans(docs, staging, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return _cut(texts.join(staging.keep(spans), "doc_id", "left"))
+    # A text without a doc_id goes by its hash, above all usual ids.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.pmod(F.xxhash64("text"), F.lit(1 << 62)) + F.lit(1 << 62))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", key.alias("key"))
+    spans = repeated_spans(texts.select(F.col("key").alias("doc_id"), "text"), staging, length)
+    spans = staging.keep(spans.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    return _cut(texts.join(spans, "key", "left").select("doc_id", "text", "spans"))

@@ -41,12 +41,19 @@ def plan_revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
         .groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
         .where("n > 1").drop("n")
     )
-    holder = F.when(F.col("holder") != F.col("page_id"), F.col("holder"))
+    holder = F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder"))
     return plain.join(holders, "digest", "left").select("page_id", "url", "html", "digest", holder.alias("refers_to"))
 
 
-def _uri(page_id: int) -> bytes:
-    return b"<urn:page:%d>" % page_id
+def _uri(page_id: int | None) -> bytes:
+    return b"<urn:page:%s>" % (b"" if page_id is None else b"%d" % page_id)
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path or URI, and the path in it. Arrow knows Hadoop's s3a and s3n by the scheme s3."""
+    if re.match(r"\w+:/", path):
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+    return fs.LocalFileSystem(), path
 
 
 def make_record(page_id: int, url: str | None, html: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -119,12 +126,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
     `folder` is a path or URI that all executors reach. Of pages with equal payloads of at least
     `REVISIT_BYTES`, the one with the largest page_id holds the payload. A null html is an empty payload, a
-    null url leaves the target out. The list is complete only when the returned frame has been computed; a
+    null url leaves the target out, and a null page_id the number in the record's name. Repeated rows are repeated records. The list is complete only when the returned frame has been computed; a
     task that runs again writes new files, and those of the lost attempt are in no list.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        store, root = file_system(folder)
         store.create_dir(root)
         rows = (
             (i, u, h.as_py(), d, r)
@@ -150,9 +157,9 @@ def read_archives(files: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        page = lambda uri: int(uri.rstrip(">").rpartition(":")[2]) if uri else None
+        page = lambda uri: int(number) if uri and (number := uri.rstrip(">").rpartition(":")[2]) else None
         for path in itertools.chain.from_iterable(b.column(0).to_pylist() for b in batches):
-            store, name = fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)
+            store, name = file_system(path)
             rows = []
             with store.open_input_file(name) as source:
                 for head, block in read_archive(source):
