@@ -1,10 +1,14 @@
 """Find texts that contain benchmark items, word for word or paraphrased, by latent semantic retrieval.
 
-Texts are cut into overlapping passages. Passages and items are TF-IDF vectors over hashed words, in which a word
-counts once for an item and once for each half of a passage. A randomised singular value decomposition of each block
-of items gives a small space in which every passage is compared with the items of the block; words that none of them
-uses add to a passage's length only. A passage that is close to an item is then read: the longest common subsequence
-of their words has to cover most of the item, and the item's end, where its answer stands, has to be there as well.
+Texts are cut into overlapping passages, and passages and items are TF-IDF vectors over hashed words, in which a word
+counts once for an item and once for each half of a passage. A randomised singular value decomposition of the matrix of all
+passages of all texts gives a small space in which words lie close that occur in the same surroundings. Spark sums up
+the products with that matrix, so it never exists as a whole.
+
+A passage is a candidate for an item if many of their weighty words are the same, or if fewer are but both lie in the same
+direction of the latent space, as where a paraphrase has other words for the same things. Candidates are then read: the
+longest common subsequence of their words has to cover most of the item, and the item's end, where its answer stands, has
+to be there as well.
 
 An item longer than a passage is searched for in pieces. If most of its words are there, most words of some piece are, so
 the first such piece tells where the whole item has to be.
@@ -31,12 +35,16 @@ TERMS = 1 << 16
 HALF = 24
 #: Most words of an item's piece.
 PIECE = 64
-#: Most pieces that share a latent space; it has a dimension for each, so that no item is cut short in it.
+#: Most pieces that are compared at a time.
 BLOCK = 100
-#: Bytes of items and their latent spaces that a task holds at a time; more items take further passes over the texts.
+#: Bytes of items that a task holds at a time; more items take further passes over the texts.
 PASS_BYTES = 64 << 20
-#: Least cosine of a candidate, by the item's length where the passage is longer; least part of an item's words in the common subsequence, and of its last words.
-COSINE, COVER, ANSWER, ANSWER_WORDS = 0.3, 0.6, 0.5, 8
+#: Dimensions of the latent space, the terms it is made of (those that weigh most in all texts), and passes over the texts.
+RANK, LATENT_TERMS, ROUNDS = 32, 1 << 13, 2
+#: Least cosine of a candidate, by the item's length where the passage is longer; the same if the latent cosine is at least the third one.
+COSINE, WEAK_COSINE, LATENT_COSINE = 0.3, 0.1, 0.6
+#: Least part of an item's words in the common subsequence, and of its last words.
+COVER, ANSWER, ANSWER_WORDS = 0.6, 0.5, 8
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
@@ -48,18 +56,46 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return SubstringHashes(data).of(starts, ends), bounds
 
 
-def _halves(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every half passage of the texts, and its text."""
-    n = np.maximum(-(-np.diff(bounds) // HALF), 0)
-    text = np.repeat(np.arange(len(n)), n)
-    return bounds[:-1][text] + HALF * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)), text
+@dataclass
+class Passages:
+    """Terms of the half passages of some texts, TERMS where there is no word, with a last row for no half."""
 
+    terms: np.ndarray
+    first: np.ndarray  # first word of every half
+    text: np.ndarray
+    paired: np.ndarray  # whether the next half belongs to the same text; both together are a passage
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Weight of every term: the logarithm of all words of the table over those with the term.
+    @staticmethod
+    def of(words: np.ndarray, bounds: np.ndarray) -> Passages:
+        n = -(-np.diff(bounds) // HALF)
+        text = np.repeat(np.arange(len(n)), n)
+        first = bounds[:-1][text] + HALF * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n))
+        half = np.searchsorted(first, np.arange(len(words)), side="right") - 1
+        terms = np.full((len(first) + 1, HALF), TERMS, np.int32)
+        terms[half, np.arange(len(words)) - first[half]] = words % np.uint64(TERMS)
+        terms.sort(axis=1)
+        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = TERMS  # a word said over and over counts once
+        return Passages(terms, first, text, np.append(text[1:] == text[:-1], [False]) if len(text) else np.zeros(0, bool))
+
+    def sums(self, place: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """Sum of the terms' rows of a table for every passage; `place` has the row of every term."""
+        total = np.zeros((len(self.terms), table.shape[1]), np.float32)
+        for rows in place[self.terms.T]:
+            total += table[rows]
+        return total[:-1] + total[1:] * self.paired[:, None]
+
+
+@dataclass
+class LatentSpace:
+    """Weight of every term, and the coordinates of the latent terms; the last of each stands for no term and is 0."""
+
+    weights: np.ndarray
+    place: np.ndarray
+    table: np.ndarray
 
-    It is above 0 for every term, since a passage that very many texts share makes its own words frequent.
-    """
+
+def count_terms(docs: DataFrame) -> np.ndarray:
+    """How many words of all texts have each term."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(TERMS, np.int64)
@@ -73,52 +109,105 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     rows = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(TERMS)
     counts[rows["term"].to_numpy(int)] = rows["n"]
-    return np.log1p((1 + counts.sum()) / (1 + counts)).astype(np.float32)
+    return counts
 
 
-def latent_terms(rows: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """Main directions of the rows of a matrix, by randomised subspace iteration.
+def _spread(docs: DataFrame, space: LatentSpace) -> np.ndarray:
+    """The matrix of all passages times the space's table, times its own transpose but for the terms' weights.
 
-    Each round multiplies a random block with the matrix and its transpose. With as many directions as rows,
-    the rows lie in their space.
+    The sums leave the tasks as whole numbers, so that their order does not matter.
     """
-    basis = np.random.default_rng(7).standard_normal((rows.shape[1], rank))
-    for _ in range(rounds + 1):
-        basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
-    return basis
+    names = [f"c{k}" for k in range(space.table.shape[1])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(space.table.shape)
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                passages = Passages.of(*_words(data, offsets))
+                near = passages.sums(space.place, space.table)
+                near[1:] += near[:-1] * passages.paired[:-1, None]  # a half belongs to the passage before, too
+                rows = space.place[passages.terms[:-1]].ravel()
+                order = np.argsort(rows, kind="stable")
+                begins = np.flatnonzero(np.diff(rows[order], prepend=-1))
+                if len(begins):
+                    total[rows[order[begins]]] += np.add.reduceat(near[order // HALF], begins)
+        total = np.rint(total[:-1] * 1024).astype(np.int64)
+        seen = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[seen].T)], names=["term", *names])
+
+    sums = docs.select("text").mapInArrow(run, ", ".join(f"{c} long" for c in ["term", *names]))
+    rows = sums.groupBy("term").agg(*(F.sum(c).alias(c) for c in names)).toPandas()
+    total = np.zeros((len(space.table) - 1, len(names)))
+    total[rows["term"].to_numpy(int)] = rows[names]
+    return total / 1024
+
+
+def learn_space(docs: DataFrame, rank: int = RANK, rounds: int = ROUNDS) -> LatentSpace:
+    """Randomised singular value decomposition of the TF-IDF matrix of all passages.
+
+    A random block of `rank` directions is multiplied with the matrix and its transpose in every round. In the last one
+    the products also tell the singular values; the directions are divided by them, so that frequent surroundings
+    count no more than rare ones. A term weighs the logarithm of all words over those with the term, which is above 0
+    also for the words of a passage that very many texts share.
+    """
+    counts = count_terms(docs)
+    weights = np.append(np.log1p((1 + counts.sum()) / (1 + counts)), 0).astype(np.float32)
+    used = np.argsort(-counts * np.square(weights[:-1]), kind="stable")[:LATENT_TERMS]
+    used = used[counts[used] > 0]
+    place = np.full(TERMS + 1, len(used), np.int32)
+    place[used] = np.arange(len(used))
+    weight = weights[used, None].astype(float)
+
+    def space(basis: np.ndarray) -> LatentSpace:
+        return LatentSpace(weights, place, np.append(weight * basis, np.zeros((1, basis.shape[1])), axis=0).astype(np.float32))
+
+    products = np.random.default_rng(7).standard_normal((len(used), rank))
+    for _ in range(rounds if len(used) else 0):
+        basis = np.linalg.qr(products)[0]
+        products = weight * _spread(docs, space(basis))
+    if not len(used):
+        return space(products)
+    sizes, turn = np.linalg.eigh(basis.T @ products)
+    real = sizes > 1e-6 * sizes.max()
+    left, values, _ = np.linalg.svd(products @ turn[:, real] / np.sqrt(sizes[real]), full_matrices=False)
+    return space(left / values)
 
 
 @dataclass
 class ItemBlock:
-    """Pieces of benchmark items, the items' words, and the latent space that the pieces span."""
+    """Pieces of benchmark items, and the items' words."""
 
     pieces: list[tuple[int, int, int]]  # item (its place in `ids`), first and end word
     ids: list[int]
     queries: list[list[int]]
     place: np.ndarray  # row of every term in the table; the last row is 0, for terms that no item has and for no term
-    table: np.ndarray
-    vectors: np.ndarray
+    table: np.ndarray  # what a term adds to the product with each piece
     lengths: np.ndarray
+    latent: np.ndarray  # direction of every piece in the latent space
 
     @staticmethod
-    def of(pieces: list[tuple[int, int, int]], ids: list[int], queries: list[np.ndarray], weights: np.ndarray) -> ItemBlock:
+    def of(pieces: list[tuple[int, int, int]], ids: list[int], queries: list[np.ndarray], space: LatentSpace) -> ItemBlock:
         held = sorted({item for item, _, _ in pieces})
         pieces = [(held.index(item), begin, end) for item, begin, end in pieces]
         ids, queries = [ids[k] for k in held], [queries[k] for k in held]
         used, column = np.unique(np.concatenate([queries[k][a:b] for k, a, b in pieces]) % np.uint64(TERMS), return_inverse=True)
-        rows = np.zeros((len(pieces), len(used)))
-        rows[np.repeat(np.arange(len(pieces)), [b - a for _, a, b in pieces]), column] = weights[used][column]
+        rows = np.zeros((len(pieces), len(used)), np.float32)
+        rows[np.repeat(np.arange(len(pieces)), [b - a for _, a, b in pieces]), column] = 1
+        latent = rows @ space.table[space.place[used]]
+        rows *= space.weights[used]
         lengths = np.linalg.norm(rows, axis=1)
-        rows /= lengths[:, None]
-        basis = latent_terms(rows, len(pieces))
         place = np.full(TERMS + 1, len(used), np.int32)
         place[used] = np.arange(len(used))
-        table = np.append(basis * weights[used, None], np.zeros((1, basis.shape[1])), axis=0).astype(np.float32)
-        return ItemBlock(pieces, ids, [q.tolist() for q in queries], place, table, (rows @ basis).astype(np.float32), lengths.astype(np.float32))
+        table = np.append((rows / lengths[:, None] * space.weights[used]).T, np.zeros((1, len(pieces)), np.float32), axis=0)
+        return ItemBlock(pieces, ids, [q.tolist() for q in queries], place, table, lengths, _directions(latent))
+
+
+def _directions(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def item_blocks(benchmark: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The items that have words, in pickled blocks of at most BLOCK pieces, each decomposed where its items are."""
+def item_blocks(benchmark: DataFrame, space: LatentSpace) -> DataFrame:
+    """The items that have words, in pickled blocks of at most BLOCK pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +221,7 @@ def item_blocks(benchmark: DataFrame, weights: np.ndarray) -> DataFrame:
             cuts = [np.linspace(0, len(q), -(-len(q) // PIECE) + 1).astype(int).tolist() for q in queries]
             pieces = [(k, a, b) for k, cut in enumerate(cuts) for a, b in zip(cut, cut[1:])]
             for k in range(0, len(pieces), BLOCK):
-                block = ItemBlock.of(pieces[k : k + BLOCK], ids, queries, weights)
+                block = ItemBlock.of(pieces[k : k + BLOCK], ids, queries, space)
                 yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block)], pa.binary())], names=["block"])
 
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
@@ -151,25 +240,26 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, latent_cosine: float = LATENT_COSINE) -> DataFrame:
     """doc_id, item_id, cosine and cover of every benchmark item that a text contains.
 
     cover is the part of the item's words that the text has in the same order within a passage. `benchmark`
-    (item_id, text) is the set of queries; the driver and the tasks hold about PASS_BYTES of it at a time. Items
+    (item_id, text) is the set of queries; the driver and the tasks hold about PASS_BYTES of it at a time. Passages
+    with few of an item's weighty words are read if their latent cosine is `latent_cosine` at least. Items
     and texts without words match nothing; equal items are all reported. Only doc_id and text of `docs` are read.
     """
-    weights = inverse_frequencies(docs)
+    space = learn_space(docs)
     found, blocks, size = [], [], 0
-    for row in item_blocks(benchmark, weights).toLocalIterator():
+    for row in item_blocks(benchmark, space).toLocalIterator():
         if blocks and size + len(row.block) > PASS_BYTES:
-            found.append(Staging(docs.sparkSession, "leaks").keep(_compare(docs, blocks, weights)))
+            found.append(Staging(docs.sparkSession, "leaks").keep(_compare(docs, blocks, space, latent_cosine)))
             blocks, size = [], 0
         blocks.append(pickle.loads(row.block))
         size += len(row.block)
-    return reduce(DataFrame.unionAll, found, _compare(docs, blocks, weights))
+    return reduce(DataFrame.unionAll, found, _compare(docs, blocks, space, latent_cosine))
 
 
-def _compare(docs: DataFrame, blocks: list[ItemBlock], weights: np.ndarray) -> DataFrame:
+def _compare(docs: DataFrame, blocks: list[ItemBlock], space: LatentSpace, latent_cosine: float) -> DataFrame:
     """The leaks of some blocks of items."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +268,7 @@ def _compare(docs: DataFrame, blocks: list[ItemBlock], weights: np.ndarray) -> D
             for low, _, data, offsets in text_slices(batch.column(1)):
                 words, bounds = _words(data, offsets)
                 read: dict[tuple[int, int], int] = {}
-                for k, item, query, piece, cosine, begin, end in _candidates(words, bounds, weights, blocks):
+                for k, item, query, piece, cosine, begin, end in _candidates(words, bounds, space, blocks, latent_cosine):
                     around = max(0, piece[1] - piece[0] - HALF)  # a piece longer than half a passage reaches beyond it
                     near = lambda low, high: words[max(bounds[k], low) : min(bounds[k + 1], high)].tolist()
                     passage = near(begin - around, end + around)
@@ -206,32 +296,23 @@ def _compare(docs: DataFrame, blocks: list[ItemBlock], weights: np.ndarray) -> D
 
 
 def _candidates(
-    words: np.ndarray, bounds: np.ndarray, weights: np.ndarray, blocks: list[ItemBlock]
+    words: np.ndarray, bounds: np.ndarray, space: LatentSpace, blocks: list[ItemBlock], latent_cosine: float
 ) -> Iterator[tuple[int, int, list[int], tuple[int, int], float, int, int]]:
     """Text, item, the item's words, the piece's place in them, cosine, first and end word of passages close to a piece."""
-    firsts, text = _halves(bounds)
-    if not len(firsts):
+    passages = Passages.of(words, bounds)
+    if not len(passages.first):
         return
-    terms = (words % np.uint64(TERMS)).astype(np.int64)
-    half = np.searchsorted(firsts, np.arange(len(words)), side="right") - 1
-    slots = np.full((len(firsts) + 1, HALF), TERMS, np.int32)
-    slots[half, np.arange(len(words)) - firsts[half]] = terms
-    slots.sort(axis=1)
-    slots[:, 1:][slots[:, 1:] == slots[:, :-1]] = TERMS  # a word said over and over counts once
-    paired = np.append(text[1:] == text[:-1], [False])  # whether the next half belongs to the same text
-    weights = np.append(weights, np.float32(0))
-    length = np.square(weights[slots]).sum(axis=1)
-    length = np.sqrt(length[:-1] + length[1:] * paired)
-    # An item of common words is short beside the rare ones around it: a passage longer than the item counts as long as it.
+    length = np.square(space.weights[passages.terms]).sum(axis=1)
+    length = np.sqrt(length[:-1] + length[1:] * passages.paired)
+    latent = _directions(passages.sums(space.place, space.table))
     for block in blocks:
-        latent = np.zeros((len(slots), block.table.shape[1]), np.float32)
-        for rows in block.place[slots.T]:
-            latent += block.table[rows]
-        latent = latent[:-1] + latent[1:] * paired[:, None]
-        cosines = latent @ block.vectors.T
-        for passage, piece in zip(*np.nonzero(cosines >= COSINE * np.minimum(length[:, None], block.lengths))):
-            begin = int(firsts[passage])
-            held, n = np.unique(slots[passage : passage + 1 + paired[passage]], return_counts=True)
-            cosine = float(cosines[passage, piece] / np.linalg.norm(n * weights[held]))
+        products = passages.sums(block.place, block.table)
+        # An item of common words is short beside the rare ones around it: a passage longer than the item counts as long as it.
+        products /= np.minimum(length[:, None], block.lengths)
+        close = (products >= COSINE) | (products >= WEAK_COSINE) & (latent @ block.latent.T >= latent_cosine)
+        for passage, piece in zip(*np.nonzero(close)):
+            begin = int(passages.first[passage])
+            held, n = np.unique(passages.terms[passage : passage + 1 + passages.paired[passage]], return_counts=True)
+            cosine = float(products[passage, piece] * min(length[passage], block.lengths[piece]) / np.linalg.norm(n * space.weights[held]))
             item, *place = block.pieces[piece]
-            yield int(text[passage]), block.ids[item], block.queries[item], tuple(place), cosine, begin, begin + 2 * HALF
+            yield int(passages.text[passage]), block.ids[item], block.queries[item], tuple(place), cosine, begin, begin + 2 * HALF

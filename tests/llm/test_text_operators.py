@@ -178,13 +178,6 @@ def test_benchmark_items_are_found_word_for_word_and_reworded(spark):
     assert decontaminate.find_leaks(docs.limit(0), bench).count() == 0 and decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
-def test_more_rounds_find_better_directions():
-    rows = np.random.default_rng(3).poisson(0.15, (120, 300)).astype(float)
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    kept = [np.square(rows @ decontaminate.latent_terms(rows, 24, n)).sum() for n in (0, 2)]
-    assert kept[1] > 1.05 * kept[0]
-
-
 def test_all_items_of_a_large_benchmark_are_found(spark):
     items = [" ".join(invented_words(2000 + k, 40)) for k in range(1200)]
     rows = [(k, " ".join([*invented_words(9000 + k, k % 50), text, *invented_words(5000 + k, 30)])) for k, text in enumerate(items)]
@@ -199,7 +192,7 @@ def test_a_benchmark_larger_than_a_pass_is_found_whole(spark, monkeypatch):
     docs = spark.createDataFrame(items, "doc_id long, text string")
     passes = []
     compare = decontaminate._compare
-    monkeypatch.setattr(decontaminate, "_compare", lambda docs, blocks, weights: passes.append(len(blocks)) or compare(docs, blocks, weights))
+    monkeypatch.setattr(decontaminate, "_compare", lambda docs, blocks, *rest: passes.append(len(blocks)) or compare(docs, blocks, *rest))
     found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k, _ in items] and len(passes) > 1
 
