@@ -80,10 +80,16 @@ class Passages:
     def sums(self, place: np.ndarray, table: np.ndarray) -> np.ndarray:
         """Sum of the terms' rows of a table for every passage; `place` has the row of every term."""
         total = np.zeros((len(self.terms), table.shape[1]), np.float32)
+        found = np.empty_like(total)
         for rows in place[self.terms.T]:
-            total += table[rows]
+            total += np.take(table, rows, axis=0, out=found, mode="clip")
         return total[:-1] + total[1:] * self.paired[:, None]
 
+    def length(self, passage: int, weights: np.ndarray) -> float:
+        """Length of a passage's vector."""
+        held, n = np.unique(self.terms[passage : passage + 1 + self.paired[passage]], return_counts=True)
+        return float(np.linalg.norm(n * weights[held]))
+
 
 @dataclass
 class LatentSpace:
@@ -127,10 +133,8 @@ def _spread(docs: DataFrame, space: LatentSpace) -> np.ndarray:
                 near = passages.sums(space.place, space.table)
                 near[1:] += near[:-1] * passages.paired[:-1, None]  # a half belongs to the passage before, too
                 rows = space.place[passages.terms[:-1]].ravel()
-                order = np.argsort(rows, kind="stable")
-                begins = np.flatnonzero(np.diff(rows[order], prepend=-1))
-                if len(begins):
-                    total[rows[order[begins]]] += np.add.reduceat(near[order // HALF], begins)
+                for k, column in enumerate(near.T):
+                    total[:, k] += np.bincount(rows, np.repeat(column, HALF), len(total))
         total = np.rint(total[:-1] * 1024).astype(np.int64)
         seen = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[seen].T)], names=["term", *names])
@@ -268,7 +272,10 @@ def _compare(docs: DataFrame, blocks: list[ItemBlock], space: LatentSpace, laten
             for low, _, data, offsets in text_slices(batch.column(1)):
                 words, bounds = _words(data, offsets)
                 read: dict[tuple[int, int], int] = {}
-                for k, item, query, piece, cosine, begin, end in _candidates(words, bounds, space, blocks, latent_cosine):
+                passages = Passages.of(words, bounds)
+                for number, item, query, piece, product in _candidates(passages, space, blocks, latent_cosine):
+                    k, begin = int(passages.text[number]), int(passages.first[number])
+                    end = begin + 2 * HALF
                     around = max(0, piece[1] - piece[0] - HALF)  # a piece longer than half a passage reaches beyond it
                     near = lambda low, high: words[max(bounds[k], low) : min(bounds[k + 1], high)].tolist()
                     passage = near(begin - around, end + around)
@@ -284,7 +291,7 @@ def _compare(docs: DataFrame, blocks: list[ItemBlock], space: LatentSpace, laten
                     cover = common_subsequence(query, passage) / len(query)
                     answer = query[-ANSWER_WORDS:]
                     if cover >= COVER and common_subsequence(answer, passage) >= ANSWER * len(answer):
-                        key = doc_ids[low + k], item
+                        key, cosine = (doc_ids[low + k], item), product / passages.length(number, space.weights)
                         best[key] = max(best.get(key, (0.0, 0.0)), (cover, cosine))
             rows = [(d, i, cosine, cover) for (d, i), (cover, cosine) in best.items()]
             yield pa.RecordBatch.from_arrays(
@@ -296,10 +303,9 @@ def _compare(docs: DataFrame, blocks: list[ItemBlock], space: LatentSpace, laten
 
 
 def _candidates(
-    words: np.ndarray, bounds: np.ndarray, space: LatentSpace, blocks: list[ItemBlock], latent_cosine: float
-) -> Iterator[tuple[int, int, list[int], tuple[int, int], float, int, int]]:
-    """Text, item, the item's words, the piece's place in them, cosine, first and end word of passages close to a piece."""
-    passages = Passages.of(words, bounds)
+    passages: Passages, space: LatentSpace, blocks: list[ItemBlock], latent_cosine: float
+) -> Iterator[tuple[int, int, list[int], tuple[int, int], float]]:
+    """Passages close to a piece: number, item, the item's words, the piece's place in them, product with the piece's direction."""
     if not len(passages.first):
         return
     length = np.square(space.weights[passages.terms]).sum(axis=1)
@@ -308,11 +314,11 @@ def _candidates(
     for block in blocks:
         products = passages.sums(block.place, block.table)
         # An item of common words is short beside the rare ones around it: a passage longer than the item counts as long as it.
-        products /= np.minimum(length[:, None], block.lengths)
-        close = (products >= COSINE) | (products >= WEAK_COSINE) & (latent @ block.latent.T >= latent_cosine)
-        for passage, piece in zip(*np.nonzero(close)):
-            begin = int(passages.first[passage])
-            held, n = np.unique(passages.terms[passage : passage + 1 + passages.paired[passage]], return_counts=True)
-            cosine = float(products[passage, piece] * min(length[passage], block.lengths[piece]) / np.linalg.norm(n * space.weights[held]))
-            item, *place = block.pieces[piece]
-            yield int(passages.text[passage]), block.ids[item], block.queries[item], tuple(place), cosine, begin, begin + 2 * HALF
+        least = np.minimum(length[:, None], block.lengths)
+        passage, piece = np.nonzero(products >= WEAK_COSINE * least)
+        product = products[passage, piece]
+        close = product >= COSINE * least[passage, piece]
+        close |= np.einsum("ij,ij->i", latent[passage], block.latent[piece]) >= latent_cosine
+        for at, k, value in zip(passage[close].tolist(), piece[close].tolist(), product[close].tolist()):
+            item, *place = block.pieces[k]
+            yield at, block.ids[item], block.queries[item], tuple(place), value
