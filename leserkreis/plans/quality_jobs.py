@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leserkreis.functions.codes import GENDER_LABELS, normalise_name
 from leserkreis.operators import contracts as C
 from leserkreis.operators.chains import resolve_chains
+from leserkreis.operators.name_match import nearest_names
 from leserkreis.operators.priority import priority_profile as priority_rows
 from leserkreis.sources.tables import Tables
 
@@ -86,6 +87,18 @@ def first_names_without_demographics(spark: SparkSession, data_dir: str) -> Data
     return out.where(~F.col("in_birth_years") | ~F.col("in_genders"))
 
 
+def first_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First names of customers that no lookup knows, with the known name that they are probably meant to be.
+
+    With the known name these customers get an age and a gender.
+    """
+    t = Tables(spark, data_dir)
+    unknown = first_names_without_demographics(spark, data_dir).where("not in_birth_years and not in_genders")
+    known = t.read("name_birth_years").join(t.read("name_genders").where(F.col("Geschlecht").isin(*GENDER_LABELS)).select(normalise_name(F.col("Vorname")).alias("name")), normalise_name(F.col("Vorname")) == F.col("name"), "left_semi")
+    found = nearest_names(unknown.select(F.col("name_norm").alias("name")), known.select(normalise_name(F.col("Vorname")).alias("name")))
+    return unknown.join(found, F.col("name_norm") == F.col("name")).select("name_norm", "customers", "known_name", "errors")
+
+
 def name_lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """First names whose lookups give several birth years or genders (profile rows multiply)."""
     t = Tables(spark, data_dir)
