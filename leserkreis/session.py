@@ -6,8 +6,6 @@ from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
-from leserkreis.sources.staging import shared_folder
-
 # Settings every job assumes. Dates are defined in UTC; adaptive execution re-plans joins and
 # splits skewed shuffle partitions at run time; stream state is kept in RocksDB on disk.
 JOB_CONF = {
@@ -38,14 +36,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder in which iterative jobs cut their lineage, set as the session's checkpoint folder."""
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def table_folder(spark: SparkSession, out_dir: str | None = None, data_dir: str | None = None) -> str:
     """Root folder for the tables the jobs write: `out_dir` or a part of the session's warehouse folder.
 
