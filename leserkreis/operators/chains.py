@@ -5,7 +5,8 @@ Each record points to one master (uid -> master_uid). Following the links ends a
 
 Every round doubles the links that a record has followed: it takes over the pointer of the record it points to. So
 chains end after a number of rounds that grows with the logarithm of their length. Records still open once a
-round finishes none lead into cycles; only these are walked link by link, to count their links.
+round finishes none lead into cycles. Doubling finds the records on these cycles and how long each cycle is; from
+then on they are ends of chains like any other, and the rest finishes as before.
 """
 
 from __future__ import annotations
@@ -24,16 +25,26 @@ def master_links(person: DataFrame) -> DataFrame:
     return pairs.groupBy("uid").agg(F.min("master_uid").alias("master"), (F.count(F.lit(1)) > 1).alias("ambiguous"))
 
 
-def _walk_cycles(rest: DataFrame, links: DataFrame, staging: Staging) -> DataFrame:
-    """(uid, hops) of records that lead into a cycle: the links followed until a record comes up again."""
-    step = links.select(F.col("uid").alias("at"), F.col("master").alias("next"))
-    walks, done = rest.select("uid", F.col("uid").alias("at"), F.array("uid").alias("path")), []
-    while not walks.isEmpty():
-        moved = staging.keep(walks.join(step, "at"))
-        again = F.array_contains("path", F.col("next"))
-        done.append(moved.where(again).select("uid", F.size("path").alias("hops")))
-        walks = moved.where(~again).select("uid", F.col("next").alias("at"), F.concat("path", F.array("next")).alias("path"))
-    return reduce(DataFrame.union, done)
+def _on_cycles(rest: DataFrame, staging: Staging) -> DataFrame:
+    """(uid, hops) of the records on cycles, hops being the length of the cycle. All of `rest` (uid, master) lead into one.
+
+    Each round doubles the links looked ahead, here without an end. Once two rounds reach equally many records, these
+    are the ones on cycles. The least uid seen ahead names the cycle, once no record sees a lesser one further on.
+    """
+    ahead, reached = rest.select("uid", F.col("master").alias("to"), F.col("master").alias("least")), 0
+    while True:
+        further = ahead.select(F.col("uid").alias("to"), F.col("to").alias("far"), F.col("least").alias("then"))
+        moved = staging.keep(
+            ahead.join(further, "to").select(
+                "uid", F.col("far").alias("to"), F.least("least", "then").alias("least"), (F.col("then") < F.col("least")).alias("lower")
+            )
+        )
+        found = moved.agg(F.count_distinct("to").alias("reached"), F.max("lower").alias("lower")).first()
+        if found.reached == reached and not found.lower:
+            break
+        ahead, reached = moved.drop("lower"), found.reached
+    ring = moved.select(F.col("to").alias("uid")).distinct().join(moved.select("uid", "least"), "uid")
+    return ring.join(ring.groupBy("least").agg(F.count(F.lit(1)).alias("hops")), "least").select("uid", "hops")
 
 
 def resolve_chains(spark: SparkSession, person: DataFrame) -> DataFrame:
@@ -58,9 +69,11 @@ def resolve_chains(spark: SparkSession, person: DataFrame) -> DataFrame:
         )
         ended = moved.where("status is not null")
         if ended.isEmpty():
-            cycles = _walk_cycles(moved, links, staging)
-            finished.append(cycles.select("uid", F.lit(None).cast("long").alias("to"), "hops", F.lit("cycle").alias("status")))
-            break
+            rest = staging.keep(links.join(moved.select("uid"), "uid", "left_semi"))
+            ring = staging.keep(_on_cycles(rest, staging))
+            ended = ring.select("uid", F.col("uid").alias("to"), "hops", F.lit("cycle").alias("status"))
+            outside = rest.join(ring, "uid", "left_anti")
+            moved = outside.select("uid", F.col("master").alias("to"), F.lit(1).alias("hops"), F.lit(None).cast("string").alias("status"))
         finished.append(ended)
         open_ = moved.where("status is null")
     return reduce(DataFrame.union, finished).select(

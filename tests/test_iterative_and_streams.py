@@ -43,6 +43,26 @@ def test_long_chains_and_tails_of_cycles(spark):
     assert [got[n] for n in range(100, 105)] == [(None, h, "cycle") for h in (3, 3, 3, 4, 5)]
 
 
+def test_links_at_random_equal_a_plain_walk(spark):
+    draw = np.random.default_rng(8)
+    links = {n: int(m) for n, m in enumerate(draw.integers(0, 330, 300))}  # from 300 on, records are missing
+    links |= {n: 1000 + (n + 1 - 1000) % 200 for n in range(1000, 1200)} | {5000: 1100, 5001: 5000}  # one long cycle with a tail
+    want = {}
+    for start in links:
+        seen, at = [start], start
+        while links.get(at, at) not in seen:
+            at = links[at]
+            seen.append(at)
+        if at not in links:
+            want[start] = (None, len(seen) - 1, "broken")
+        elif links[at] == at:
+            want[start] = (at, len(seen) - 1, "resolved")
+        else:
+            want[start] = (None, len(seen), "cycle")
+    people = person_df(spark, [person(n, master=m) for n, m in links.items()])
+    assert {r.uid: (r.root_uid, r.hops, r.status) for r in resolve_chains(spark, people).collect()} == want
+
+
 def test_key_drivers_match_numpy_least_squares(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     fit = {r.term: r.coefficient for r in survey_jobs.nps_key_drivers(spark, data_dir).collect()}
