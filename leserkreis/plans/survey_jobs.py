@@ -15,6 +15,7 @@ from leserkreis.functions.codes import nps_class_counts, nps_score, utc_date
 from leserkreis.operators import master_data as MD
 from leserkreis.operators import profile as P
 from leserkreis.operators import survey as S
+from leserkreis.operators.changes import table_changes
 from leserkreis.operators.contracts import KEY, canonical_rows, explode_contracts
 from leserkreis.operators.spells import Z, state_on_day
 from leserkreis.plans.common import REPORT_DATE, write_and_read
@@ -42,6 +43,9 @@ RATING_RANGE = (1, 6)
 FLAG_RANGE = (0, 1)
 LATE_AFTER = dt.timedelta(days=7)
 
+#: End of the reporting period before the current one.
+LAST_REPORT_DATE = dt.date(2026, 3, 31)
+
 
 def _delta(spark: SparkSession, data_dir: str, as_of: dt.date, with_age_class: bool = True, keep_response_id: bool = False) -> DataFrame:
     t = Tables(spark, data_dir)
@@ -90,6 +94,22 @@ def survey_delta_publish(spark: SparkSession, data_dir: str, as_of: dt.date = RE
     return spark.read.parquet(write_replace(delta, f"{table_folder(spark, out_dir, data_dir)}/{MAIN_TABLE}"))
 
 
+def survey_table_changes(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, last: dt.date = LAST_REPORT_DATE) -> DataFrame:
+    """What a new report date changes in the survey table, for a look before it is published.
+
+    Compares the table as of `last`, with the responses received by the end of that day (UTC), with the one as of
+    `as_of`: one row per response and matched customer that is new, gone or different, with the columns that differ.
+    """
+    t = Tables(spark, data_dir)
+    person, survey, ages = t.person(), t.survey(), t.read("age_classes")
+    end = F.timestamp_seconds(F.lit(((last - dt.date(1970, 1, 1)).days + 1) * 86400))
+    before, after = (
+        S.survey_delta(responses, person, P.profile_with_usage(person, day), ages, keep_response_id=True)
+        for responses, day in ((survey.where(F.col("received_at") < end), last), (survey, as_of))
+    )
+    return table_changes(before, after, ["response_id", "UID", "Org_Name"])
+
+
 def survey_benchmark_publish(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE, out_dir: str | None = None) -> DataFrame:
     """Freeze the main survey table as the benchmark table that later results are compared with.
 
