@@ -9,6 +9,10 @@ There the places after the cores are sorted, as in a suffix array, and the searc
 first, by one preceding byte at a time (the Burrows-Wheeler column of the sorted places). Each step splits the
 intervals of equal strings and keeps the common prefixes of neighbours. The step that lets prefix and extension
 reach `length` together proves a repeat, and the search ends when the extension alone would do.
+
+A core that very many places share, such as a notice in a third of all texts, is too much for one task. The intervals
+of all steps are then formed by the shuffle: an interval whose extension and common prefix reach `length` together is
+the set of places of one string of `length` bytes, so the places are dealt by these strings.
 """
 
 from __future__ import annotations
@@ -22,11 +26,15 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leserkreis.llm.textbatch import SubstringHashes, text_slices
+from leserkreis.llm.textbatch import SubstringHashes, mix, text_slices
 from leserkreis.sources.staging import Staging
 
 LENGTH = 400
 ANCHOR = 32
+#: Places of one core that a task compares. The places of a more frequent core are dealt by their strings.
+CROWD = 20_000
+#: Places whose strings are hashed at once.
+DEAL = 2_000
 
 
 def _reach(length: int) -> int:
@@ -86,14 +94,15 @@ def _surroundings(places: DataFrame, length: int) -> DataFrame:
 
     Places with the same core and surroundings repeat each other. A task hands on the first two of them, which
     is enough for all others to find them, and gives the rest as covered right away (null head), so that mass
-    copies don't meet in one task.
+    copies don't meet in one task. Places of crowded cores are handed on by `_Dealer`.
     """
     reach = _reach(length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, int] = {}
+        dealer = _Dealer(length)
         for batch in batches:
-            rows = []
+            rows, crowded = [], []
             for doc_id, text, cores in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
                 text = text.as_py()
                 for place in cores:
@@ -105,11 +114,15 @@ def _surroundings(places: DataFrame, length: int) -> DataFrame:
                     seen[around] = seen.get(around, 0) + 1
                     if seen[around] > 2:
                         rows.append((hash((doc_id, start)), doc_id, start - len(head), end + len(tail), None, None))
+                    elif place["crowded"]:
+                        crowded.append((doc_id, start - len(head), text[start - len(head) : end + len(tail)]))
                     else:
                         rows.append((place["core"], doc_id, start, end, head, tail))
             for low in range(0, len(rows), 20_000):
                 part = zip(*rows[low : low + 20_000])
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(part, _AROUND)], names=_AROUND_NAMES)
+            for low in range(0, len(crowded), DEAL):
+                yield from dealer.deal(crowded[low : low + DEAL])
 
     return places.mapInArrow(run, "core long, doc_id long, start long, end long, head binary, tail binary")
 
@@ -118,6 +131,48 @@ _AROUND_NAMES = ["core", "doc_id", "start", "end", "head", "tail"]
 _AROUND = [pa.int64()] * 4 + [pa.binary()] * 2
 
 
+class _Dealer:
+    """Hands on the strings of `length` bytes around crowded cores, each under its own hash and with a null tail.
+
+    A string that repeats within a task is covered there, and one place of it is handed on for the other tasks.
+    """
+
+    def __init__(self, length: int) -> None:
+        self.length, self.repeated = length, np.zeros(0, np.uint64)
+
+    def deal(self, places: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+        """Batches for places given by doc_id, start and bytes of the core with its surroundings."""
+        ids, starts, around = zip(*places)
+        ids, starts, sizes = np.array(ids), np.array(starts), np.array([len(a) for a in around])
+        n = sizes - self.length + 1
+        first = np.cumsum(n) - n
+        place = np.repeat(np.arange(len(n)), n)
+        offset = np.arange(n.sum()) - first[place]
+        begin = (np.cumsum(sizes) - sizes)[place] + offset
+        strings = SubstringHashes(np.frombuffer(b"".join(around), np.uint8)).of(begin, begin + self.length)
+        different, at, which, count = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
+        known = np.isin(different, self.repeated)
+        self.repeated = np.union1d(self.repeated, different[count > 1])
+
+        # The covered strings of a place overlap, so that the first and the last one give its span.
+        covered = (known | (count > 1))[which]
+        low = np.minimum.reduceat(np.where(covered, offset, self.length), first)
+        high = np.maximum.reduceat(np.where(covered, offset, -1), first)
+        hit = high >= 0
+        yield self._batch(mix(ids[hit].astype(np.uint64)), ids[hit], (starts + low)[hit], (starts + high)[hit], None)
+        at = at[~known]
+        begin = starts[place[at]] + offset[at]
+        for k in range(0, len(at), 100_000):
+            part = slice(k, k + 100_000)
+            yield self._batch(strings[at[part]], ids[place[at[part]]], begin[part], begin[part], b"")
+
+    def _batch(self, key: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray, head: bytes | None) -> pa.RecordBatch:
+        heads, tails = pa.array([head], pa.binary()), pa.nulls(len(ids), pa.binary())
+        heads = heads.take(pa.array(np.zeros(len(ids), np.int64)))
+        columns = [pa.array(key.view(np.int64)), pa.array(ids), pa.array(first), pa.array(last + self.length), heads, tails]
+        return pa.RecordBatch.from_arrays(columns, names=_AROUND_NAMES)
+
+
 def _matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of bytes, filled up with zeros, and their lengths."""
     texts = column.to_pylist()
@@ -178,7 +233,13 @@ def _search(around: DataFrame, length: int) -> DataFrame:
         known = pa.compute.is_null(table["head"])
         done = table.filter(known)
         spans = [(done["doc_id"].to_numpy(), done["start"].to_numpy(), done["end"].to_numpy())]
-        table = table.filter(pa.compute.invert(known)).sort_by([("core", "ascending"), ("tail", "ascending")])
+        table = table.filter(pa.compute.invert(known))
+        dealt = pa.compute.is_null(table["tail"])
+        strings = table.filter(dealt)
+        _, which, count = np.unique(strings["core"].to_numpy(), return_inverse=True, return_counts=True)
+        again = count[which] > 1
+        spans.append(tuple(strings[c].to_numpy()[again] for c in ("doc_id", "start", "end")))
+        table = table.filter(pa.compute.invert(dealt)).sort_by([("core", "ascending"), ("tail", "ascending")])
         if len(table) > 1:
             head, before = _matrix(table["head"], reach)
             tail, after = _matrix(table["tail"], reach)
@@ -214,30 +275,31 @@ def _cut(marked: DataFrame) -> DataFrame:
     return marked.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def repeated_spans(docs: DataFrame, staging: Staging, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, staging: Staging, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """doc_id, start and end (UTF-8 bytes) of strings of at least `length` bytes that also start elsewhere.
 
-    Spans of a text may overlap; together they cover every repeated string. `length` is 64 at least.
+    Spans of a text may overlap; together they cover every repeated string. `length` is 64 at least. `crowd` is the
+    number of places of one core that a task compares; it changes how the work is divided, never the result.
     """
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
     cores = staging.keep(_find_cores(texts, length))
-    often = staging.keep(cores.groupBy("core").count().where("count > 1").select("core"))
+    often = staging.keep(cores.groupBy("core").count().where("count > 1").select("core", (F.col("count") > crowd).alias("crowded")))
     # In a fixed order, so that a task that runs again hands on the same places.
-    places = cores.join(often, "core").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("core", "start"))).alias("cores"))
+    places = cores.join(often, "core").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("core", "start", "crowded"))).alias("cores"))
     return _search(_surroundings(texts.join(places, "doc_id"), length), length)
 
 
-def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """What stays of every text once all repeated strings of `length` bytes are removed, wherever they start.
 
     doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 (of the bytes that stay). Matches
-    never cross texts. A null text counts as empty. Only doc_id and text are read; doc_id must be unique, or
+    never cross texts. A null text counts as empty. For `crowd` see `repeated_spans`. Only doc_id and text are read; doc_id must be unique, or
     rows with the same doc_id share their spans.
     """
     staging = Staging(docs.sparkSession, "repeats")
     # A text without a doc_id goes by its hash, above all usual ids.
     key = F.coalesce(F.col("doc_id").cast("long"), F.pmod(F.xxhash64("text"), F.lit(1 << 62)) + F.lit(1 << 62))
     texts = docs.select(F.col("doc_id").cast("long"), "text", key.alias("key"))
-    spans = repeated_spans(texts.select(F.col("key").alias("doc_id"), "text"), staging, length)
+    spans = repeated_spans(texts.select(F.col("key").alias("doc_id"), "text"), staging, length, crowd)
     spans = staging.keep(spans.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     return _cut(texts.join(spans, "key", "left").select("doc_id", "text", "spans"))

@@ -69,12 +69,13 @@ def test_near_duplicates_are_the_components_of_all_links(docs, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in texts}
 
 
-def test_repeated_strings_are_removed_wherever_they_start(docs, texts):
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 2])
+def test_repeated_strings_are_removed_wherever_they_start(docs, texts, crowd):
     length, seen = 400, collections.Counter()
     data = {i: (t or "").encode() for i, t in texts.items()}
     for t in data.values():
         seen.update(t[k : k + length] for k in range(len(t) - length + 1))
-    got = rows_by_id(suffix_dedup.cut_repeats(docs))
+    got = rows_by_id(suffix_dedup.cut_repeats(docs, crowd=crowd))
     for i, t in data.items():
         gone = set()
         for k in range(len(t) - length + 1):
