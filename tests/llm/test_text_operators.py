@@ -6,9 +6,12 @@ import random
 import re
 
 import numpy as np
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from leserkreis.llm import decontaminate, exact_dedup, language, license_scan, mixing, ngram_join, quality, suffix_dedup
+from leserkreis.llm.textbatch import shingle_sets, text_slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, shard string, spans int"
 
@@ -54,7 +57,16 @@ def rows_by_id(frame):
     return {r.doc_id: r for r in rows}
 
 
-def test_near_duplicates_are_the_components_of_all_links(docs, texts):
+def every_slot(docs):
+    """All slots of the texts, as if each were a common one."""
+    column = pa.array([r.text for r in docs.select("text").collect()])
+    return np.unique(np.concatenate([ngram_join._slots(*shingle_sets(data, at))[2] for _, _, data, at in text_slices(column)]))
+
+
+@pytest.mark.parametrize("all_common", [False, True])
+def test_near_duplicates_are_the_components_of_all_links(docs, texts, all_common, monkeypatch):
+    if all_common:
+        monkeypatch.setattr(ngram_join, "_common_slots", every_slot)
     sets = {}
     for i, t in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(t))
@@ -69,21 +81,36 @@ def test_near_duplicates_are_the_components_of_all_links(docs, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in texts}
 
 
-@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 2])
-def test_repeated_strings_are_removed_wherever_they_start(docs, texts, crowd):
-    length, seen = 400, collections.Counter()
+def without_repeats(texts, length=400):
+    """Bytes, removed bytes, removed runs and digest of the rest for every text, from all strings of `length` bytes."""
+    seen, expected = collections.Counter(), {}
     data = {i: (t or "").encode() for i, t in texts.items()}
     for t in data.values():
         seen.update(t[k : k + length] for k in range(len(t) - length + 1))
-    got = rows_by_id(suffix_dedup.cut_repeats(docs, crowd=crowd))
     for i, t in data.items():
         gone = set()
         for k in range(len(t) - length + 1):
             if seen[t[k : k + length]] > 1:
                 gone.update(range(k, k + length))
         runs = sum(k - 1 not in gone for k in gone)
-        kept = hashlib.sha256(bytes(b for k, b in enumerate(t) if k not in gone)).hexdigest()
-        assert tuple(got[i])[1:] == (len(t), len(gone), runs, kept), i
+        expected[i] = (len(t), len(gone), runs, hashlib.sha256(bytes(b for k, b in enumerate(t) if k not in gone)).hexdigest())
+    return expected
+
+
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 2])
+def test_repeated_strings_are_removed_wherever_they_start(docs, texts, crowd):
+    got = rows_by_id(suffix_dedup.cut_repeats(docs, crowd=crowd))
+    assert {i: tuple(r)[1:] for i, r in got.items()} == without_repeats(texts)
+
+
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 20])
+def test_passages_in_many_different_texts(spark, crowd):
+    long, short = (" ".join(invented_words(s, 200))[:n] for s, n in ((50, 450), (51, 390)))
+    around = [" ".join(invented_words(1000 + i, 60)) for i in range(360)]
+    texts = {i: f"{around[2 * i]}<{(long, short, '')[i % 3]}>{around[2 * i + 1]}" for i in range(180)}
+    got = rows_by_id(suffix_dedup.cut_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5), crowd=crowd))
+    assert {i: tuple(r)[1:] for i, r in got.items()} == without_repeats(texts)
+    assert all((r.n_removed >= 450) == (i % 3 == 0) and (r.n_removed == 0) == (i % 3 > 0) for i, r in got.items())
 
 
 def test_exact_copies_differ_in_white_space_only(docs, texts):
