@@ -104,7 +104,7 @@ def _surroundings(places: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             rows, crowded = [], []
             for doc_id, text, cores in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
-                text = text.as_py()
+                text, fresh = text.as_py(), 0  # start of the first string that no crowded core has handed on
                 for place in cores:
                     start, end = place["start"], place["start"] + length - reach
                     head, tail = text[max(0, start - reach) : start][::-1], text[end : end + reach]
@@ -115,7 +115,9 @@ def _surroundings(places: DataFrame, length: int) -> DataFrame:
                     if seen[around] > 2:
                         rows.append((hash((doc_id, start)), doc_id, start - len(head), end + len(tail), None, None))
                     elif place["crowded"]:
-                        crowded.append((doc_id, start - len(head), text[start - len(head) : end + len(tail)]))
+                        first, fresh = max(start - len(head), fresh), end + len(tail) - length + 1
+                        if first < fresh:
+                            crowded.append((doc_id, first, text[first : end + len(tail)]))
                     else:
                         rows.append((place["core"], doc_id, start, end, head, tail))
             for low in range(0, len(rows), 20_000):
@@ -285,7 +287,7 @@ def repeated_spans(docs: DataFrame, staging: Staging, length: int = LENGTH, crow
     cores = staging.keep(_find_cores(texts, length))
     often = staging.keep(cores.groupBy("core").count().where("count > 1").select("core", (F.col("count") > crowd).alias("crowded")))
     # In a fixed order, so that a task that runs again hands on the same places.
-    places = cores.join(often, "core").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("core", "start", "crowded"))).alias("cores"))
+    places = cores.join(often, "core").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "core", "crowded"))).alias("cores"))
     return _search(_surroundings(texts.join(places, "doc_id"), length), length)
 
 
