@@ -10,8 +10,8 @@ The steps: (1) slots that repeat a lot within a task come last in the order, whi
 share a common passage; (2) texts meet by their slots; (3) the Hamming distance of short bit sketches drops most
 pairs that are not similar; (4) the exact sets of the remaining pairs are compared. A group that shares a slot
 is compared with its smallest member first. Only where its members then still lie in different components are
-further pairs compared, so a group of thousands of copies needs thousands of comparisons, not millions. Of a common
-slot, each task compares its members with its own first one and hands on only that one, so that no task gets them all.
+further pairs compared, so a group of thousands of copies needs thousands of comparisons, not millions. The members
+of a common slot are spread over the tasks; only its smallest member is sent to all of them.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def _slots(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _first_slots(hashes: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text and hash of the slots by which a text can meet every similar one."""
     text, band, slot = _slots(hashes, bounds)
-    late, _ = _is_common(slot, common)
+    late = _is_common(slot, common)
     view = text * 64 + band
     order = np.lexsort((slot, late, view))
     view = view[order]
@@ -139,16 +139,14 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key long, sketch array<long>")
 
 
-def _is_common(slot: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which slots are common, and their places among the common ones."""
+def _is_common(slot: np.ndarray, common: np.ndarray) -> np.ndarray:
     if not len(common):
-        return np.zeros(len(slot), bool), np.zeros(len(slot), np.int64)
-    at = np.minimum(np.searchsorted(common, slot), len(common) - 1)
-    return common[at] == slot, at
+        return np.zeros(len(slot), bool)
+    return common[np.minimum(np.searchsorted(common, slot), len(common) - 1)] == slot
 
 
 def _meeting_slots(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """slot and doc_id of the slots by which texts can meet, and for common slots the task's first doc_id with them.
+    """slot and doc_id of the slots by which texts can meet, and whether the slot is a common one.
 
     Of the texts of a task with the same set, only the first one has slots; the others follow it by their hash. The
     slots go straight into the shuffle: shingling the texts once more costs less than to write and read them.
@@ -156,7 +154,6 @@ def _meeting_slots(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
-        hubs, met = np.zeros(len(common), np.int64), np.zeros(len(common), bool)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for low, high, data, offsets in text_slices(batch.column(1)):
@@ -167,38 +164,26 @@ def _meeting_slots(docs: DataFrame, common: np.ndarray) -> DataFrame:
                     known.add(key)
                 text, slot = _first_slots(hashes, bounds, common)
                 slot, text = slot[new[text]], text[new[text]]
-                doc = ids[low + text]
-                often, at = _is_common(slot, common)
-                places, first = np.unique(at[often], return_index=True)
-                fresh = ~met[places]
-                hubs[places[fresh]] = doc[often][first[fresh]]
-                met[places] = True
-                alone = ~often
-                alone[often] = hubs[at[often]] == doc[often]
-                hub = np.zeros(len(slot), np.int64)
-                hub[often] = hubs[at[often]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(slot.view(np.int64)), pa.array(doc), pa.array(hub, mask=alone)], names=["slot", "doc_id", "hub"]
-                )
+                columns = [pa.array(slot.view(np.int64)), pa.array(ids[low + text]), pa.array(_is_common(slot, common))]
+                yield pa.RecordBatch.from_arrays(columns, names=["slot", "doc_id", "common"])
 
-    return docs.mapInArrow(run, "slot long, doc_id long, hub long")
+    return docs.mapInArrow(run, "slot long, doc_id long, common boolean")
 
 
-def _meet(slots: DataFrame, common: np.ndarray) -> DataFrame:
-    """Texts that share a slot with another one: slot, doc_id, the doc_id to compare with, and the texts with that slot.
-
-    That is the smallest doc_id of the slot, or the one that a common slot's texts have met in their task. Of common
-    slots, all texts are returned, and n is 3 at least.
-    """
+def _meet(slots: DataFrame, staging: Staging) -> DataFrame:
+    """Texts that share a slot with another one: slot, doc_id, the smallest doc_id with that slot, and their number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = []
         for batch in batches:
-            done = batch.filter(pa.compute.is_valid(batch.column(2)))
-            if len(done):
-                yield pa.RecordBatch.from_arrays([*done.columns, pa.array(np.full(len(done), 3))], names=["slot", "doc_id", "hub", "n"])
-                batch = batch.filter(pa.compute.is_null(batch.column(2)))
-            got.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+            common = batch.column(2)
+            spread = batch.filter(common)
+            if len(spread):
+                unknown = pa.nulls(len(spread), pa.int64())
+                yield pa.RecordBatch.from_arrays([*spread.columns[:2], unknown, unknown], names=["slot", "doc_id", "hub", "n"])
+                batch = batch.filter(pa.compute.invert(common))
+            if len(batch):
+                got.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
         if not got:
             return
         slot, doc = (np.concatenate(c) for c in zip(*got))
@@ -207,15 +192,17 @@ def _meet(slots: DataFrame, common: np.ndarray) -> DataFrame:
         begins = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
         count = np.diff(np.concatenate([begins, [len(slot)]]))
         hub, count = np.repeat(doc[begins], count), np.repeat(count, count)
-        often, _ = _is_common(slot.view(np.uint64), common)
-        count[often] = np.maximum(count[often], 3)
         keep = count > 1
         columns = [slot[keep], doc[keep], hub[keep], count[keep]]
         for low in range(0, len(columns[0]), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(c[low : low + 100_000]) for c in columns], names=["slot", "doc_id", "hub", "n"])
 
-    dealt = slots.repartition("slot", F.when(F.col("hub").isNotNull(), F.col("doc_id")))
-    return dealt.mapInArrow(run, "slot long, doc_id long, hub long, n long")
+    dealt = slots.repartition("slot", F.when(F.col("common"), F.col("doc_id")))
+    met = staging.keep(dealt.mapInArrow(run, "slot long, doc_id long, hub long, n long"))
+    spread = met.where("hub is null").select("slot", "doc_id")
+    hubs = staging.keep(spread.groupBy("slot").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1"))
+    # At most `COMMON_SLOTS` rows.
+    return met.where("hub is not null").union(spread.join(F.broadcast(hubs), "slot"))
 
 
 def _id_bits(ids: DataFrame) -> np.ndarray:
@@ -287,8 +274,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = staging.keep(filled.groupBy("set_key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
     equal = staging.keep(filled.join(firsts, "set_key").where("doc_id != b").select(F.col("doc_id").alias("a"), "b"))
 
-    common = _common_slots(texts)
-    met = staging.keep(_meet(_meeting_slots(texts, common), common))
+    met = _meet(_meeting_slots(texts, _common_slots(texts)), staging)
     pairs = met.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     pairs = pairs.join(thin.alias("x"), F.col("a") == F.col("x.doc_id")).join(thin.alias("y"), F.col("b") == F.col("y.doc_id"))
     links = staging.keep(_similar(pairs.where(_may_link("x", "y")).select("a", "b"), texts, staging).union(equal))
