@@ -66,12 +66,14 @@ def assign_donors(recipients: DataFrame, donors: DataFrame, fields: Sequence[str
     needed = found.where("_level > 0").groupBy(*cell).agg(F.count(F.lit(1)).alias("_n"))
 
     offered = in_cell(donors.withColumn("_level", F.explode(F.array(*map(F.lit, levels))))).dropna(subset=cell)
-    spans = running_totals(offered.join(needed, cell), cell, "_units", ["donor_id"])
+    # A row per kind of customer; the donors are many more than their well compressed file suggests.
+    spans = running_totals(offered.join(F.broadcast(needed), cell), cell, "_units", ["donor_id"])
     # The first number at or after a place on the line: numbers stand at a half, a donor's units end at _upto of _all.
     wide = lambda c: F.col(c).cast("decimal(19,0)")
     spans = spans.withColumns({"_all": wide("_all"), "_n": wide("_n"), "_to": wide("_upto"), "_from": (F.col("_upto") - F.col("_units")).cast("decimal(19,0)")})
     first = lambda place: F.expr(f"(2 * {place} * _n + _all - 1) div (2 * _all)")
     spans = spans.select(*cell, "donor_id", first("_from").alias("_low"), first("_to").alias("_high")).where("_low < _high")
     served = spans.select(*cell, "donor_id", F.explode(F.expr("sequence(_low, _high - 1)")).alias("_number"))
-    matched = numbered.join(served, [*cell, "_number"], "left").select(*columns, F.col("_level").alias("match_level"), "donor_id")
+    # There are as many numbers served as customers, far more than the spans that they unfold from: never broadcast them.
+    matched = numbered.join(served.hint("merge"), [*cell, "_number"], "left").select(*columns, F.col("_level").alias("match_level"), "donor_id")
     return matched.union(found.where("_level = 0").select(*columns, "_level", F.lit(None).cast("long")))

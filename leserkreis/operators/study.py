@@ -84,6 +84,15 @@ def readers_per_title(print_reach: DataFrame, columns: Sequence[str], levels: Se
     return one_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def per_respondent(table: DataFrame) -> DataFrame:
+    """A table with a row per respondent, to join by respondent: both sides are sorted, none is sent whole to every machine.
+
+    A few columns of a wide and well compressed table look much smaller than they are in memory, so a large study would be
+    taken for a small lookup.
+    """
+    return table.hint("merge")
+
+
 def respondent_demographics(basis: DataFrame) -> DataFrame:
     """Regional keys, age class and gender label of each respondent of the study basis."""
     kgs5 = region_key5(F.col("S_GKZ_5"))
@@ -118,9 +127,8 @@ def title_reach(
     cols = title_columns(print_reach, parts)
     counts = readers_per_title(print_reach, cols, [high]).withColumnRenamed(f"readers_{high}", "_n_high")
     carried = {carry + c: quoted(c) for c in basis.columns if c != ID} if carry else {}
-    wide = print_reach.select(*RESPONDENT_COLUMNS, *[quoted(c) for c in cols]).join(
-        basis.select(ID, *BASIS_ATTRIBUTES, *[column.alias(name) for name, column in carried.items()]), ID, "left"
-    )
+    answers = basis.select(ID, *BASIS_ATTRIBUTES, *[column.alias(name) for name, column in carried.items()])
+    wide = print_reach.select(*RESPONDENT_COLUMNS, *[quoted(c) for c in cols]).join(per_respondent(answers), ID, "left")
     long = long_form(wide, [*RESPONDENT_COLUMNS, *BASIS_ATTRIBUTES, *carried], cols, "title_column", "Wert")
     small = (F.col("_n_high") >= 1) & (F.col("_n_high") < min_readers)
     kept = long.join(F.broadcast(counts), "title_column", "inner").where(

@@ -51,7 +51,8 @@ def customer_study_fusion(spark: SparkSession, data_dir: str, as_of: dt.date = R
     basis = Tables(spark, data_dir).read("study_basis")
     profiles = full_profile(spark, data_dir, as_of).select("UID", "Org_Name", *MATCH_FIELDS).distinct()
     # Readers without answers in the basis have nothing to give.
-    donors = group_readers(spark, data_dir).where(F.col(ST.WEIGHT) > 0).join(basis.select(ST.ID), ST.ID, "left_semi")
+    donors = group_readers(spark, data_dir).where(F.col(ST.WEIGHT) > 0).join(ST.per_respondent(basis.select(ST.ID)), ST.ID, "left_semi")
     matched = Staging(spark, "fusion").keep(fusion.assign_donors(profiles, donors, MATCH_FIELDS, ST.ID, ST.WEIGHT))
-    write_and_read(spark, matched.join(basis, F.col("donor_id") == F.col(ST.ID), "left").drop(ST.ID), "customer_study_fusion", out_dir)
+    fused = matched.join(ST.per_respondent(basis), F.col("donor_id") == F.col(ST.ID), "left").drop(ST.ID)
+    write_and_read(spark, fused, "customer_study_fusion", out_dir)
     return matched

@@ -388,7 +388,7 @@ def reader_profile_overlap(spark: SparkSession, data_dir: str, as_of: dt.date =
     people = (
         ST.respondent_demographics(t.read("study_basis"))
         .select(ST.ID, F.col("KGS_3").alias("KGS3"), F.col("Geschlecht").alias("Gender"), F.col("Altersklasse").alias("Altersklasse_Studie"))
-        .join(t.read("print_reach").select(ST.ID, ST.WEIGHT).where(weight > 0), ST.ID)
+        .join(ST.per_respondent(t.read("print_reach").select(ST.ID, ST.WEIGHT).where(weight > 0)), ST.ID)
     )
     cells = people.groupBy(*cell).agg(F.sum(weight).alias("w"), F.sum(weight * weight).alias("w2"))
     readers = group_readers(spark, data_dir).where(weight > 0).groupBy(title, *cell).agg(F.sum(weight).alias("r"))

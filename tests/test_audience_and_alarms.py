@@ -5,6 +5,7 @@ import itertools
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -66,6 +67,16 @@ def test_donors_serve_in_proportion_to_their_weights(spark):
     check_donors([((r.title, r.gender, r.age, r.district), r.match_level, r.donor_id) for r in got], donors)
 
 
+def test_tables_with_a_row_per_respondent_are_never_sent_whole_to_every_machine(spark, data_root):
+    readers = study_jobs.group_readers(spark, os.path.join(data_root, "sf0.01"))
+    people = spark.createDataFrame([(k, "a", "m", "x", "1") for k in range(9)], "id int, title string, gender string, age string, district string")
+    given = spark.createDataFrame([("a", "m", "x", "1", 1, 2.0)], "title string, gender string, age string, district string, who long, w double")
+    for frame, key in ((readers, "X_lfd_ID"), (fusion.assign_donors(people, given, FIELDS, "who", "w"), "_number")):
+        plan = frame._jdf.queryExecution().executedPlan().toString().splitlines()
+        joins = [line for line in plan if re.search(rf"Join \[[^\]]*{key}#", line)]
+        assert joins and all("SortMergeJoin" in line for line in joins), key
+
+
 def test_customers_get_all_answers_of_their_donor(spark, data_root, out_dir):
     folder = os.path.join(data_root, "sf0.01")
     got = audience_jobs.customer_study_fusion(spark, folder, out_dir=out_dir).collect()
