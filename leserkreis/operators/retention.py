@@ -10,10 +10,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leserkreis.functions.codes import medium_code, medium_name, utc_date
+from leserkreis.functions.codes import MEDIUM_CODES, OTHER_MEDIUM_CODE, medium_code, utc_date
 from leserkreis.operators.contracts import KEY
 
 NO_CONTRACT, OTHER_MEDIUM = "none", "other"
+#: Years of a customer that are kept in one row; the days 1 January of one more year have to fit in 63 bits.
+BLOCK_YEARS = 60
 #: A rate of few contracts is drawn towards the rate of all, as if that many more had been seen.
 PRIOR_CONTRACTS = 20
 #: Contracts older than this many years share one rate.
@@ -25,22 +27,32 @@ HELD_OUT = 5
 def yearly_flow(contracts: DataFrame, last_year: int) -> DataFrame:
     """(org_name, year, from_medium, to_medium, customers): the best medium on 1 January of a year and a year later.
 
-    Every contract says for each year that it touches whether it runs on the first or on the second of the two days.
-    So a customer's years are grouped once, without comparing rows of different years.
+    A customer's contracts are gathered in one row for every `BLOCK_YEARS` years, with a number for each medium whose bits
+    are the days 1 January on which it runs. The last bit is the first day of the next block. Years become rows only
+    after that, and are counted at once.
     """
     start, end = utc_date(F.col("start_dtz")), utc_date(F.col("end_dtz"))
     first = F.year(start) + F.when(F.dayofyear(start) > 1, 1).otherwise(0)
     spans = contracts.select(*KEY, medium_code(F.col("medium")).alias("code"), first.alias("first"), F.year(F.date_sub(end, 1)).alias("last"))
     spans = spans.where((F.col("first") <= F.col("last")) & (F.col("first") <= last_year + 1))
-    years = spans.withColumn("year", F.explode(F.sequence(F.col("first") - 1, F.least(F.col("last"), F.lit(last_year)))))
-    per_customer = years.groupBy(*KEY, "year").agg(
-        F.min(F.when(F.col("year") >= F.col("first"), F.col("code"))).alias("from_code"),
-        F.min(F.when(F.col("year") < F.col("last"), F.col("code"))).alias("to_code"),
-    )
-    name = lambda code: F.when(F.col(code).isNull(), NO_CONTRACT).otherwise(F.coalesce(medium_name(F.col(code)), F.lit(OTHER_MEDIUM)))
-    return per_customer.groupBy("org_name", "year", name("from_code").alias("from_medium"), name("to_code").alias("to_medium")).agg(
-        F.count(F.lit(1)).alias("customers")
+    spans = spans.withColumns({"from_year": F.col("first") - 1, "to_year": F.least(F.col("last"), F.lit(last_year))})
+    block = lambda year: F.floor(F.col(year) / BLOCK_YEARS).cast("int")
+    blocks = spans.withColumn("block", F.explode(F.sequence(block("from_year"), block("to_year"))))
+    begin = F.col("block") * BLOCK_YEARS
+    blocks = blocks.withColumns({"low": F.greatest(F.col("first") - begin, F.lit(0)), "high": F.least(F.col("last") - begin, F.lit(BLOCK_YEARS))})
+    days = F.expr("shiftleft(1L, high + 1) - shiftleft(1L, low)")
+    media = {**dict(MEDIUM_CODES), OTHER_MEDIUM: OTHER_MEDIUM_CODE}
+    per_customer = blocks.groupBy(*KEY, "block").agg(
+        F.min("from_year").alias("from_year"),
+        F.max("to_year").alias("to_year"),
+        *[F.bit_or(F.when(F.col("code") == code, days)).alias(f"on_{name}") for name, code in media.items()],
     )
+    within = F.sequence(F.greatest(F.col("from_year"), begin), F.least(F.col("to_year"), begin + BLOCK_YEARS - 1))
+    years = per_customer.withColumn("year", F.explode(within))
+    best = lambda day: F.coalesce(*[F.when(F.getbit(f"on_{name}", day) == 1, name) for name in media], F.lit(NO_CONTRACT))
+    counted = years.groupBy("org_name", "year", best(F.col("year") - begin).alias("from_medium"), best(F.col("year") - begin + 1).alias("to_medium"))
+    # A customer's years without a contract between two others are no flow.
+    return counted.agg(F.count(F.lit(1)).alias("customers")).where((F.col("from_medium") != NO_CONTRACT) | (F.col("to_medium") != NO_CONTRACT))
 
 
 def running_contracts(contracts: DataFrame, day: dt.date) -> DataFrame:

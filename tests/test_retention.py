@@ -39,6 +39,18 @@ def test_flow_compares_the_first_of_january_of_two_years(spark):
     assert flow(spark, both) == {(2023, "none", "other", 1), (2024, "other", "print", 1), (2025, "print", "print", 1)}
 
 
+def test_flow_of_long_contracts_needs_a_row_per_customer_and_not_per_year(spark):
+    long = [contract(ts(1850, 3), ts(1981), "print"), contract(ts(1979, 1, 1), ts(2020, 1, 2), "pc")]
+    want = {(y, "print", "print", 1) for y in range(1851, 1980)} | {(y, "pc", "pc", 1) for y in range(1981, 2020)}
+    assert flow(spark, long) == want | {(1850, "none", "print", 1), (1980, "print", "pc", 1), (2020, "pc", "none", 1)}
+    apart = [contract(ts(1979), ts(1980), "ep"), contract(ts(2020), ts(2021), "ep")]
+    assert flow(spark, apart) == {(1978, "none", "ep", 1), (1979, "ep", "none", 1), (2019, "none", "ep", 1), (2020, "ep", "none", 1)}
+    contracts = explode_contracts(person_df(spark, [person(1, subs=long)]))
+    plan = yearly_flow(contracts, 2025)._jdf.queryExecution().executedPlan().toString()
+    by_customer = [line for line in plan.splitlines() if "Exchange hashpartitioning(uid#" in line]
+    assert len(by_customer) == 1 and "year#" not in by_customer[0] and "SortAggregate" not in plan
+
+
 def test_lapse_risk_ignores_what_happens_later(spark):
     day = dt.date(2026, 6, 30)
     old, new = contract(ts(2010), ts(9999), "print"), lambda end: contract(ts(2024), end, "pc")
