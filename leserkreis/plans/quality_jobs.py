@@ -34,12 +34,15 @@ def master_record_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys delivered in several person rows, and how many of those rows are exact copies.
 
-    Only rows of repeated keys are compared as a whole.
+    Whole rows are compared by the SHA-256 of their fields, so that only keys and digests are shuffled.
     """
     person = Tables(spark, data_dir).person()
-    repeated = person.groupBy(*C.KEY).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").toDF("_uid", "_org", "rows")
-    whole = person.join(repeated, F.col("uid").eqNullSafe(F.col("_uid")) & F.col("org_name").eqNullSafe(F.col("_org"))).drop("_uid", "_org")
-    return whole.distinct().groupBy(*C.KEY, "rows").agg((F.col("rows") - F.count(F.lit(1))).alias("identical_copies"))
+    # As binary, text goes into the digest byte by byte.
+    whole = F.struct(*person.columns).cast(person.schema.simpleString().replace(":string", ":binary"))
+    written = F.to_json(whole, {"ignoreNullFields": "false", "timestampFormat": "G yyyy-MM-dd HH:mm:ss.SSSSSS XXX"})
+    copies = person.select(*C.KEY, F.unhex(F.sha2(written, 256)).alias("_row")).groupBy(*C.KEY, "_row").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = F.sum("_copies")
+    return copies.groupBy(*C.KEY).agg(rows.alias("rows"), (rows - F.count(F.lit(1))).alias("identical_copies")).where("rows > 1")
 
 
 def _addresses(t: Tables) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spread joins equal plain joins; table versions are replaced whole and rolled back on failure."""
 
+import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leserkreis.operators.joins import spread_join
+from leserkreis.plans.quality_jobs import duplicate_person_rows
 from leserkreis.sources.sinks import complete_versions, read_backup, read_current, write_replace
+from tests.rows import person, person_df
 
 
 def test_spread_join_equals_plain_join(spark):
@@ -48,3 +51,15 @@ def test_simultaneous_writers_give_complete_versions(spark, out_dir):
         written = list(pool.map(lambda f: write_replace(f, path), frames))
     assert sorted(written) == complete_versions(spark, path)
     assert {spark.read.parquet(v).distinct().count() for v in written} == {1000} and read_current(spark, path).count() == 1000
+
+
+def test_repeated_person_rows_are_compared_whole_without_being_shuffled(spark, tmp_path):
+    usage = lambda micros: [("pc", dt.datetime(2026, 1, 1, 0, 0, 0, micros, tzinfo=dt.timezone.utc))]
+    moved = lambda *names: [("crm", *names)]
+    rows = [person(1, usage=usage(1)), person(1, usage=usage(2)), person(1, usage=usage(1)), person(2), person(2, org=None), person(4)]
+    rows += [person(3, org=None, refs=moved("a", None)), person(3, org=None, refs=moved(None, "a"))] + [person(4)] * 2
+    person_df(spark, rows).write.parquet(str(tmp_path / "person.parquet"))
+    got = duplicate_person_rows(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == [(1, "ruhr_medien", 3, 1), (3, None, 2, 0), (4, "ruhr_medien", 3, 2)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "postal_address" in line]
